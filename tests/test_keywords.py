@@ -1,0 +1,12 @@
+from agora.plans import jobs, sql
+from tests.oracle import assert_same, duck
+
+
+def test_corpus_keywords_match_sql(spark, sf001):
+    assert_same(jobs.corpus_keywords(spark, sf001).collect(),
+                duck(sf001, sql.CORPUS_KEYWORDS_SQL))
+
+
+def test_corpus_keywords_odd_rows(spark, odd_dir):
+    assert_same(jobs.corpus_keywords(spark, odd_dir).collect(),
+                duck(odd_dir, sql.CORPUS_KEYWORDS_SQL))
