@@ -3,24 +3,231 @@
 ``folder`` holds the delivered tables as ``<name>.parquet``.  Jobs read
 with declared schemas, clean the corpus once and build their result with
 the operators of :mod:`agora.operators`.
+
+Cleaning rules shared by all jobs: re-delivered rows (same ``speech_id``)
+are one speech; tokens are normalised (:mod:`agora.functions.text`); the
+*kept* tokens are those not on the stop list (lower-cased, untrimmed
+lines); a *document* is a speech with at least two kept tokens.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from agora.functions.text import drop_short_tokens, join_tokens, normalize_tokens
+from agora.operators import profile
+from agora.operators import cleaning
+from agora.operators.cleaning import clean_corpus, distinct_speeches
+from agora.operators.features import fit_tfidf, term_frequencies, document_counts, vocabulary as fit_vocabulary
+from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
+from agora.operators.sampling import sample_by_scope, sample_rows, split_label
+from agora.sources.tables import read_parties, read_speeches, read_stop_words
+
+KEYS = ("shard", "member_name", "political_party")
+
+# Settings of the four analyses: (max_df, vocabulary size).
+TOPIC_VOCAB = (0.2, 8000)
+KEYWORD_VOCAB = (0.3, 100)
+CLASSIFY_VOCAB = (0.5, 5000)
+CLUSTER_VOCAB = (0.5, 2000)
+KEYWORD_THRESHOLD = 4.0
+
 
-from agora.operators.cleaning import clean_corpus
-from agora.operators.keywords import GROUP_KEYS, group_keywords
-from agora.sources.tables import read_speeches, read_stop_words
+def _tables(spark: SparkSession, folder: str):
+    return read_speeches(spark, folder), read_stop_words(spark, folder)
 
 
 def _cleaned(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return clean_corpus(read_speeches(spark, folder), read_stop_words(spark, folder), **kw)
+    speeches, stops = _tables(spark, folder)
+    return clean_corpus(speeches, stops, **kw)
+
+
+# ---------------------------------------------------------------- text
+
+def stop_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop words: distinct lower-cased lines, untrimmed."""
+    return cleaning.stop_list(read_stop_words(spark, folder))
+
+
+def normalized_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every speech's normalised token array."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", "cleaned_speech"))
+    return sp.select("speech_id", normalize_tokens("cleaned_speech").alias("tokens"))
+
+
+def short_token_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Every speech's normalised tokens of at least three code points."""
+    return normalized_tokens(spark, folder).select(
+        "speech_id", drop_short_tokens("tokens", 3).alias("tokens"))
+
+
+def stopword_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every speech's normalised tokens without stop words (may be empty)."""
+    speeches, stops = _tables(spark, folder)
+    return clean_corpus(speeches, stops, min_kept=0, columns=()).select("speech_id", "kept")
+
+
+def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned corpus: documents with their tokens and kept tokens."""
+    return _cleaned(spark, folder).select("speech_id", *KEYS, "tokens", "kept")
+
+
+def token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token occurrence of each document, with its position."""
+    return profile.token_rows(_cleaned(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+def null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the delivered table (every row), values that are null
+    or hold a textual null marker."""
+    return profile.null_audit(read_speeches(spark, folder))
+
+
+def complete_speeches(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeches whose record has no null in any column."""
+    sp = distinct_speeches(read_speeches(spark, folder))
+    return profile.complete_rows(sp).select("speech_id", "member_name", "political_party")
+
+
+def speaker_pattern_filter(spark: SparkSession, folder: str, pattern: str = "%%") -> DataFrame:
+    """Speeches whose speaker name matches an SQL LIKE pattern."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", "member_name"))
+    return profile.like_filter(sp, "member_name", pattern)
+
+
+def unknown_party_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Party labels that match no listed party exactly, with their counts."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", "political_party"))
+    return profile.unknown_labels(sp, read_parties(spark, folder))
+
+
+def label_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Party labels numbered by frequency (most frequent is 0)."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", "political_party"))
+    return profile.label_index(sp).select("political_party", "speeches", "label")
+
+
+def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard: speeches, documents, tokens, kept tokens, distinct terms."""
+    speeches, stops = _tables(spark, folder)
+    everything = clean_corpus(speeches, stops, min_kept=0, columns=("shard",))
+    return profile.corpus_profile(everything, "shard")
+
+
+def group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (speaker, party): speeches, documents and document tokens."""
+    speeches, stops = _tables(spark, folder)
+    everything = clean_corpus(speeches, stops, min_kept=0, columns=GROUP_KEYS)
+    return profile.group_sizes(everything, GROUP_KEYS)
+
+
+# ---------------------------------------------------------------- sampling
+
+def speech_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
+                  seed: str = "sample") -> DataFrame:
+    """A reproducible Bernoulli sample of speeches."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", "shard"))
+    return sample_rows(sp, fraction, seed)
+
+
+def sampled_corpus(spark: SparkSession, folder: str, fraction: float = 0.1,
+                   seed: str = "corpus") -> DataFrame:
+    """All speeches of shard 0 and a ``fraction`` sample of the others."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id", *KEYS))
+    return sample_by_scope(sp, "shard", {0: 1.0}, fraction, seed)
+
+
+def train_test_split(spark: SparkSession, folder: str, test_fraction: float = 0.25,
+                     seed: str = "split") -> DataFrame:
+    """Each speech labelled 'train' or 'test' (25%), disjoint and complete."""
+    sp = distinct_speeches(read_speeches(spark, folder).select("speech_id"))
+    return sp.select("speech_id", split_label(test_fraction, seed).alias("split"))
+
+
+# ---------------------------------------------------------------- features
+
+def _topic_tfidf(spark, folder, scope=()):
+    docs = _cleaned(spark, folder, columns=tuple(scope))
+    return fit_tfidf(docs, "kept", ["speech_id"], scope, *TOPIC_VOCAB, unique_docs=True)
+
+
+def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus vocabulary (8000 terms, ``max_df`` 0.2) over kept tokens."""
+    vocab, _ = _topic_tfidf(spark, folder)
+    return vocab.select("term_id", "term", "total_tf", "df")
+
+
+def shard_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """A separate vocabulary per shard."""
+    vocab, _ = _topic_tfidf(spark, folder, ("shard",))
+    return vocab.select("shard", "term_id", "term", "total_tf", "df")
+
+
+def term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each vocabulary term in each document."""
+    _, w = _topic_tfidf(spark, folder)
+    return w.select("speech_id", "term", "term_id", "tf")
+
+
+def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed IDF of each vocabulary term."""
+    vocab, _ = _topic_tfidf(spark, folder)
+    return vocab.select("term", "df", "idf")
+
+
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weight of each vocabulary term in each document."""
+    _, w = _topic_tfidf(spark, folder)
+    return w.select("speech_id", "term", "weight")
+
+
+def shard_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF with a vocabulary and IDF fitted on each shard separately."""
+    _, w = _topic_tfidf(spark, folder, ("shard",))
+    return w.select("shard", "speech_id", "term", "weight")
+
+
+# ---------------------------------------------------------------- keywords
+
+def _keywords(spark, folder, group_cols=GROUP_KEYS, scope=(), keep="below", min_terms=2,
+              out_col="keywords"):
+    corpus = _cleaned(spark, folder, columns=tuple(dict.fromkeys([*scope, *group_cols])))
+    return group_keywords(corpus, group_cols, scope, "tokens", *KEYWORD_VOCAB,
+                          KEYWORD_THRESHOLD, keep, min_terms, out_col)
 
 
 def corpus_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Per (speaker, party) over the whole corpus: the group's vocabulary
     terms (100 terms, ``max_df`` 0.3) weighing below 4, in vocabulary
     order; groups with at least two such terms."""
-    corpus = _cleaned(spark, folder)
-    return group_keywords(corpus, GROUP_KEYS)
+    return _keywords(spark, folder)
+
+
+def shard_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords per (speaker, party), each shard fitted separately."""
+    return _keywords(spark, folder, scope=("shard",))
+
+
+def party_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords per party over the whole corpus."""
+    return _keywords(spark, folder, group_cols=("political_party",))
+
+
+def period_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords per (speaker, party), each parliamentary period separately."""
+    return _keywords(spark, folder, scope=("parliamentary_period",))
+
+
+def group_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (speaker, party): vocabulary terms weighing 4 or more."""
+    return _keywords(spark, folder, keep="above", min_terms=1, out_col="top_terms")
+
+
+def group_term_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF of every vocabulary term in every (speaker, party) group."""
+    corpus = _cleaned(spark, folder, columns=GROUP_KEYS)
+    _, w = fit_group_weights(corpus, GROUP_KEYS, (), "tokens", *KEYWORD_VOCAB)
+    return w.select(*GROUP_KEYS, "term", "term_id", "tf", "weight")

@@ -36,10 +36,18 @@ docs AS (
 """
 
 
+def _keywords_tail(g, out_col, cmp, threshold, min_terms, weights_only):
+    if weights_only:
+        return (f"SELECT {g}, term, term_id::INTEGER AS term_id, tf, weight FROM w")
+    return (f"SELECT {g}, list(term ORDER BY term_id) AS {out_col}\n"
+            f"FROM w WHERE weight {cmp} {threshold}\n"
+            f"GROUP BY ALL HAVING count(*) >= {min_terms}")
+
+
 def keywords_sql(group_cols: list[str], scope_cols: list[str] = (),
                  max_df: float = 0.3, size: int = 100, threshold: float = 4.0,
                  keep: str = "below", min_terms: int = 2,
-                 out_col: str = "keywords") -> str:
+                 out_col: str = "keywords", weights_only: bool = False) -> str:
     """Keywords of group documents (terms: all normalised tokens)."""
     scope = list(scope_cols)
     g = ", ".join(scope + group_cols)
@@ -64,10 +72,170 @@ vocab AS (
 w AS (
   SELECT gt.*, v.term_id, gt.tf * ln((v.n + 1.0) / (v.df + 1.0)) AS weight
   FROM gt JOIN vocab v {s_join_term})
-SELECT {g}, list(term ORDER BY term_id) AS {out_col}
-FROM w WHERE weight {cmp} {threshold}
-GROUP BY ALL HAVING count(*) >= {min_terms}
-"""
+{_keywords_tail(g, out_col, cmp, threshold, min_terms, weights_only)}"""
 
 
 CORPUS_KEYWORDS_SQL = keywords_sql(["member_name", "political_party"])
+
+KEPT_LISTS_CTE = """
+kept_lists AS (SELECT speech_id, list(t ORDER BY pos) AS kept FROM kept_occ GROUP BY speech_id)
+"""
+
+
+def _with(*extra: str) -> str:
+    return "WITH " + ",\n".join([CLEAN_CTE, *extra])
+
+
+STOP_LIST_SQL = _with() + "SELECT word FROM stops"
+
+NORMALIZED_TOKENS_SQL = _with() + "SELECT speech_id, tokens FROM tok"
+
+SHORT_TOKEN_FILTER_SQL = _with() + \
+    "SELECT speech_id, list_filter(tokens, lambda x: length(x) >= 3) AS tokens FROM tok"
+
+STOPWORD_REMOVAL_SQL = _with(KEPT_LISTS_CTE) + """
+SELECT speech_id, coalesce(kept, []::VARCHAR[]) AS kept
+FROM tok LEFT JOIN kept_lists USING (speech_id)
+"""
+
+CLEAN_TOKENS_SQL = _with(KEPT_LISTS_CTE) + """
+SELECT speech_id, shard, member_name, political_party, tokens, kept
+FROM docs JOIN kept_lists USING (speech_id)
+"""
+
+TOKEN_ROWS_SQL = _with() + """
+SELECT occ.speech_id, occ.pos::INTEGER AS position, docs.member_name, occ.t AS token
+FROM occ JOIN docs USING (speech_id)
+"""
+
+_STRING_COLS = ["member_name", "parliamentary_period", "parliamentary_session",
+                "parliamentary_sitting", "political_party", "member_region",
+                "member_gender", "roles", "speech"]
+_OTHER_COLS = ["speech_id", "sitting_date", "cleaned_speech", "shard", "ingested_at"]
+
+NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} LIKE '%NULL%' "
+     f"OR {c} LIKE '%null%') AS flagged FROM speeches" for c in _STRING_COLS]
+    + [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS flagged "
+       f"FROM speeches" for c in _OTHER_COLS])
+
+COMPLETE_SPEECHES_SQL = """
+SELECT speech_id, member_name, political_party
+FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in _STRING_COLS + _OTHER_COLS)
+
+SPEAKER_PATTERN_FILTER_SQL = """
+SELECT speech_id, member_name
+FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE member_name LIKE '%%'
+"""
+
+UNKNOWN_PARTY_LABELS_SQL = """
+SELECT political_party, count(*) AS speeches
+FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE political_party IS NOT NULL
+  AND political_party NOT IN (SELECT party_name FROM parties)
+GROUP BY political_party
+"""
+
+LABEL_INDEX_SQL = """
+SELECT political_party, speeches,
+       (row_number() OVER (ORDER BY speeches DESC, political_party) - 1)::DOUBLE AS label
+FROM (SELECT political_party, count(*) AS speeches
+      FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+      WHERE political_party IS NOT NULL GROUP BY political_party)
+"""
+
+CORPUS_PROFILE_SQL = _with() + """,
+per AS (
+  SELECT tok.shard, tok.speech_id, len(tok.tokens) AS n_tok, coalesce(k.n_kept, 0) AS n_kept
+  FROM tok LEFT JOIN kept_n k USING (speech_id)),
+terms AS (
+  SELECT d.shard, count(DISTINCT ko.t) AS terms
+  FROM kept_occ ko JOIN docs d USING (speech_id) GROUP BY d.shard)
+SELECT per.shard, count(*) AS speeches,
+       count(*) FILTER (WHERE n_kept >= 2) AS kept_speeches,
+       sum(n_tok)::BIGINT AS tokens,
+       coalesce(sum(n_kept) FILTER (WHERE n_kept >= 2), 0)::BIGINT AS kept_tokens,
+       coalesce(any_value(terms.terms), 0)::BIGINT AS terms
+FROM per LEFT JOIN terms USING (shard)
+GROUP BY per.shard
+"""
+
+GROUP_SIZES_SQL = _with() + """
+SELECT member_name, political_party, count(*) AS speeches,
+       count(*) FILTER (WHERE coalesce(k.n_kept, 0) >= 2) AS kept_speeches,
+       coalesce(sum(len(tokens)) FILTER (WHERE coalesce(k.n_kept, 0) >= 2), 0)::BIGINT AS tokens
+FROM tok LEFT JOIN kept_n k USING (speech_id)
+GROUP BY member_name, political_party
+"""
+
+
+def _draw(seed: str) -> str:
+    return (f"(('0x' || substr(md5('{seed}:' || speech_id::VARCHAR), 1, 8))::UBIGINT "
+            f"/ 4294967296.0)")
+
+
+SPEECH_SAMPLE_SQL = f"""
+SELECT speech_id, shard FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE {_draw('sample')} < 0.1
+"""
+
+SAMPLED_CORPUS_SQL = f"""
+SELECT speech_id, shard, member_name, political_party
+FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE {_draw('corpus')} < CASE WHEN shard = 0 THEN 1.0 ELSE 0.1 END
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT speech_id, CASE WHEN {_draw('split')} < 0.25 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+"""
+
+
+def doc_tfidf_cte(scope_cols=(), max_df: float = 0.2, size: int = 8000,
+                  docs: str = "docs", terms: str = "kept_occ") -> str:
+    """CTEs ``dt`` (doc, term, tf), ``vocab`` and ``w`` for speech
+    documents whose terms are the occurrences in ``terms``."""
+    scope = list(scope_cols)
+    s_sel = "".join(f"d.{c}, " for c in scope)
+    s_plain = "".join(f"{c}, " for c in scope)
+    s_part = "PARTITION BY " + ", ".join(scope) if scope else ""
+    s_join = "USING (" + ", ".join(scope) + ")" if scope else "ON TRUE"
+    return f"""
+dt AS (
+  SELECT {s_sel} o.speech_id, o.t AS term, count(*) AS tf
+  FROM {terms} o JOIN {docs} d USING (speech_id) GROUP BY ALL),
+n AS (SELECT {s_plain} count(*) AS n FROM {docs} GROUP BY ALL),
+stats AS (SELECT {s_plain} term, sum(tf) AS total_tf, count(*) AS df FROM dt GROUP BY ALL),
+vocab AS (
+  SELECT {s_plain} term, total_tf, df, n.n AS n,
+         (row_number() OVER ({s_part} ORDER BY total_tf DESC, term) - 1)::INTEGER AS term_id,
+         ln((n.n + 1.0) / (df + 1.0)) AS idf
+  FROM stats JOIN n {s_join}
+  WHERE df <= {max_df} * n.n
+  QUALIFY term_id < {size}),
+w AS (
+  SELECT dt.*, v.term_id, dt.tf * v.idf AS weight
+  FROM dt JOIN vocab v USING ({s_plain} term))
+"""
+
+
+VOCABULARY_SQL = _with(doc_tfidf_cte()) + \
+    "SELECT term_id, term, total_tf, df FROM vocab"
+SHARD_VOCABULARY_SQL = _with(doc_tfidf_cte(["shard"])) + \
+    "SELECT shard, term_id, term, total_tf, df FROM vocab"
+TERM_COUNTS_SQL = _with(doc_tfidf_cte()) + \
+    "SELECT speech_id, term, term_id, tf FROM w"
+IDF_WEIGHTS_SQL = _with(doc_tfidf_cte()) + "SELECT term, df, idf FROM vocab"
+TFIDF_WEIGHTS_SQL = _with(doc_tfidf_cte()) + "SELECT speech_id, term, weight FROM w"
+SHARD_TFIDF_SQL = _with(doc_tfidf_cte(["shard"])) + \
+    "SELECT shard, speech_id, term, weight FROM w"
+
+SHARD_KEYWORDS_SQL = keywords_sql(["member_name", "political_party"], ["shard"])
+PARTY_KEYWORDS_SQL = keywords_sql(["political_party"])
+PERIOD_KEYWORDS_SQL = keywords_sql(["member_name", "political_party"],
+                                   ["parliamentary_period"])
+GROUP_TOP_TERMS_SQL = keywords_sql(["member_name", "political_party"], keep="above",
+                                   min_terms=1, out_col="top_terms")
+GROUP_TERM_WEIGHTS_SQL = keywords_sql(["member_name", "political_party"], weights_only=True)
