@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.text import drop_short_tokens, join_tokens, normalize_tokens
-from agora.operators import profile
+from agora.operators import classify, cluster, profile
 from agora.operators import cleaning
 from agora.operators.cleaning import clean_corpus, distinct_speeches
 from agora.operators.features import fit_tfidf, term_frequencies, document_counts, vocabulary as fit_vocabulary
 from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
+from agora.operators.materialize import materialize
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
 from agora.sources.tables import read_parties, read_speeches, read_stop_words
 
@@ -39,8 +40,9 @@ def _tables(spark: SparkSession, folder: str):
 
 
 def _cleaned(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """The cleaned corpus, materialised once for the job's branches."""
     speeches, stops = _tables(spark, folder)
-    return clean_corpus(speeches, stops, **kw)
+    return materialize(clean_corpus(speeches, stops, **kw))
 
 
 # ---------------------------------------------------------------- text
@@ -231,3 +233,146 @@ def group_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     corpus = _cleaned(spark, folder, columns=GROUP_KEYS)
     _, w = fit_group_weights(corpus, GROUP_KEYS, (), "tokens", *KEYWORD_VOCAB)
     return w.select(*GROUP_KEYS, "term", "term_id", "tf", "weight")
+
+
+# ---------------------------------------------------------------- model inputs
+
+def _model_docs(spark: SparkSession, folder: str, of_interest: bool) -> DataFrame:
+    """Documents of the classification (``of_interest``) or clustering
+    jobs: tokens of 3+ code points, stop words removed, 2+ left."""
+    speeches, stops = _tables(spark, folder)
+    docs = clean_corpus(speeches, stops, min_kept=2, min_token_len=3, columns=KEYS)
+    if of_interest:
+        parties = (read_parties(spark, folder).where(F.col("of_interest"))
+                   .select(F.col("party_name").alias("political_party")))
+        docs = docs.join(parties, "political_party", "left_semi")
+        return docs
+    return materialize(docs)
+
+
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Attach the class label; the label table has one row per class."""
+    labels = profile.label_index(docs).select("political_party", "label")
+    return materialize(docs.join(F.broadcast(labels), "political_party"))
+
+
+def _party_model_inputs(spark, folder):
+    docs = _labelled(_model_docs(spark, folder, True))
+    vocab, w = fit_tfidf(docs, "kept", ["speech_id", "label"], (), *CLASSIFY_VOCAB,
+                         unique_docs=True)
+    return docs, vocab, w
+
+
+def party_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled TF-IDF (5000 terms, ``max_df`` 0.5) of the classified
+    parties' documents."""
+    _, _, w = _party_model_inputs(spark, folder)
+    return w.select("speech_id", "label", "term", "weight")
+
+
+def _cluster_inputs(spark, folder):
+    docs = _model_docs(spark, folder, False)
+    vocab, w = fit_tfidf(docs, "kept", ["speech_id"], (), *CLUSTER_VOCAB, unique_docs=True)
+    return docs, vocab, w
+
+
+def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF (2000 terms, ``max_df`` 0.5) of all parties' documents."""
+    _, _, w = _cluster_inputs(spark, folder)
+    return w.select("speech_id", "term_id", "term", "weight")
+
+
+def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The clustering features as dense vectors, each feature rescaled to
+    [-1, 1] across documents (a constant feature becomes 0)."""
+    from pyspark.ml.feature import MinMaxScaler
+    from pyspark.ml.functions import vector_to_array
+
+    from agora.operators.vectors import tfidf_vectors, vocabulary_lists
+
+    docs, vocab, _ = _cluster_inputs(spark, folder)
+    terms, idf = vocabulary_lists(vocab)
+    vec = tfidf_vectors(docs.select("speech_id", "kept"), "kept", terms, idf, "tfidf")
+    scaler = MinMaxScaler(min=-1.0, max=1.0, inputCol="tfidf", outputCol="scaled")
+    scaled = scaler.fit(vec).transform(vec)
+    return scaled.select("speech_id", vector_to_array("scaled").alias("features"))
+
+
+def hashed_term_counts(spark: SparkSession, folder: str, num_buckets: int = 5000) -> DataFrame:
+    """Kept-token counts of each document in ``num_buckets`` hashed buckets."""
+    from agora.functions.hashing import bucket_of
+
+    docs = _cleaned(spark, folder, columns=())
+    tf = term_frequencies(docs, "kept", ["speech_id"])
+    return (tf.withColumn("bucket", bucket_of("term", num_buckets))
+            .groupBy("speech_id", "bucket").agg(F.sum("tf").alias("tf")))
+
+
+# ---------------------------------------------------------------- stand-in clusters
+
+def _standin_assignment(speeches: DataFrame) -> DataFrame:
+    """A fixed speech-to-cluster assignment (shard mod 4) for checking
+    the cluster profiles independently of any fitted model."""
+    return speeches.withColumn("cluster", F.pmod(F.col("shard"), F.lit(4)).cast("int"))
+
+
+def _assigned(spark, folder):
+    sp = distinct_speeches(read_speeches(spark, folder)
+                           .select("speech_id", "shard", "member_name", "political_party"))
+    return _standin_assignment(sp)
+
+
+def cluster_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stand-in cluster and speaker, speeches with a known speaker."""
+    return cluster.member_counts(_assigned(spark, folder))
+
+
+def cluster_party_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stand-in cluster and party, speeches with a known speaker."""
+    return cluster.party_counts(_assigned(spark, folder))
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stand-in cluster: size, party speeches, distinct speakers and parties."""
+    return cluster.cluster_summary(_assigned(spark, folder))
+
+
+def cluster_party_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each speech with its stand-in cluster's non-null party count."""
+    return cluster.cluster_party_window(_assigned(spark, folder))
+
+
+def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Centroids of the clustering features under the stand-in clusters."""
+    docs, _, w = _cluster_inputs(spark, folder)
+    assigned = _standin_assignment(docs.select("speech_id", "shard"))
+    return cluster.centroids(w, assigned)
+
+
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of the clustering features under the stand-in clusters."""
+    docs, _, w = _cluster_inputs(spark, folder)
+    assigned = _standin_assignment(docs.select("speech_id", "shard"))
+    return cluster.silhouette(w, assigned)
+
+
+# ---------------------------------------------------------------- Naive Bayes
+
+def _fixed_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_test = F.col("speech_id") % 4 == 0
+    return df.where(~is_test), df.where(is_test)
+
+
+def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes party predictions for the held-out documents
+    (``speech_id mod 4 = 0``), trained on the rest."""
+    docs, vocab, w = _party_model_inputs(spark, folder)
+    classes = docs.select("label").distinct()
+    train_docs, test_docs = _fixed_split(docs.select("speech_id", "label"))
+    train, test = _fixed_split(w.select("speech_id", "label", "term_id", "weight"))
+    return classify.naive_bayes_scores(train, test, train_docs, test_docs, classes, vocab)
+
+
+def naive_bayes_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy and weighted F1 of the Naive Bayes predictions."""
+    return classify.classification_metrics(naive_bayes_scores(spark, folder))

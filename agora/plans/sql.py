@@ -18,24 +18,42 @@ def _lower(x: str) -> str:
     return "lower(" + SIGMA_FIX.format(x=x) + ")"
 
 
-# Distinct speeches with normalised tokens and the number of kept tokens.
-CLEAN_CTE = f"""
+def clean_cte(min_len: int | None = None, of_interest: bool = False) -> str:
+    """CTEs ``stops``, ``sp`` (distinct speeches), ``tok`` (normalised
+    tokens, only those of ``min_len``+ code points when given, speeches
+    left with none dropped), ``occ``/``kept_occ`` (token occurrences with
+    1-based positions), ``kept_n`` and ``docs`` (2+ kept tokens; with
+    ``of_interest`` only the classified parties)."""
+    norm = "string_split(" + _lower("coalesce(array_to_string(cleaned_speech, ','), '')") + ", ',')"
+    if min_len:
+        tokens = f"list_filter({norm}, lambda x: length(x) >= {min_len})"
+        keep = "WHERE len(tokens) > 0"
+    else:
+        tokens, keep = norm, ""
+    party = ("AND political_party IN (SELECT party_name FROM parties WHERE of_interest)"
+             if of_interest else "")
+    return f"""
 stops AS (SELECT DISTINCT {_lower('line')} AS word FROM stop_words),
 sp AS (SELECT DISTINCT ON (speech_id) * FROM speeches),
 tok AS (
-  SELECT speech_id, shard, member_name, political_party, parliamentary_period,
-         string_split({_lower("coalesce(array_to_string(cleaned_speech, ','), '')")}, ',') AS tokens
-  FROM sp),
+  SELECT * FROM (
+    SELECT speech_id, shard, member_name, political_party, parliamentary_period,
+           {tokens} AS tokens
+    FROM sp) {keep}),
 occ AS (
   SELECT speech_id, unnest(tokens) AS t, generate_subscripts(tokens, 1) AS pos
   FROM tok),
 kept_occ AS (SELECT * FROM occ WHERE t NOT IN (SELECT word FROM stops)),
 kept_n AS (SELECT speech_id, count(*) AS n_kept FROM kept_occ GROUP BY speech_id),
 docs AS (
-  SELECT tok.* FROM tok JOIN kept_n USING (speech_id) WHERE n_kept >= 2)
+  SELECT tok.* FROM tok JOIN kept_n USING (speech_id) WHERE n_kept >= 2 {party})
 """
 
 
+# Distinct speeches with normalised tokens and the number of kept tokens.
+CLEAN_CTE = clean_cte()
+
+
 def _keywords_tail(g, out_col, cmp, threshold, min_terms, weights_only):
     if weights_only:
         return (f"SELECT {g}, term, term_id::INTEGER AS term_id, tf, weight FROM w")
@@ -239,3 +257,137 @@ PERIOD_KEYWORDS_SQL = keywords_sql(["member_name", "political_party"],
 GROUP_TOP_TERMS_SQL = keywords_sql(["member_name", "political_party"], keep="above",
                                    min_terms=1, out_col="top_terms")
 GROUP_TERM_WEIGHTS_SQL = keywords_sql(["member_name", "political_party"], weights_only=True)
+
+
+def _with_clean(clean: str, *extra: str) -> str:
+    return "WITH " + ",\n".join([clean, *extra])
+
+
+_PARTY = clean_cte(3, of_interest=True)
+_CLUSTER = clean_cte(3)
+
+_LABELS_CTE = """
+labels AS (
+  SELECT political_party,
+         (row_number() OVER (ORDER BY count(*) DESC, political_party) - 1)::DOUBLE AS label
+  FROM docs GROUP BY political_party)
+"""
+
+PARTY_FEATURES_SQL = _with_clean(_PARTY, _LABELS_CTE, doc_tfidf_cte((), 0.5, 5000)) + """
+SELECT w.speech_id, l.label, w.term, w.weight
+FROM w JOIN docs USING (speech_id) JOIN labels l USING (political_party)
+"""
+
+CLUSTER_FEATURES_SQL = _with_clean(_CLUSTER, doc_tfidf_cte((), 0.5, 2000)) + \
+    "SELECT speech_id, term_id, term, weight FROM w"
+
+_ASSIGNED = "(SELECT *, (shard % 4)::INTEGER AS cluster FROM (SELECT DISTINCT ON (speech_id) * FROM speeches))"
+
+CLUSTER_MEMBER_COUNTS_SQL = f"""
+SELECT cluster, member_name, count(member_name) AS n FROM {_ASSIGNED} GROUP BY ALL
+"""
+
+CLUSTER_PARTY_COUNTS_SQL = f"""
+SELECT cluster, political_party, count(member_name) AS n FROM {_ASSIGNED} GROUP BY ALL
+"""
+
+CLUSTER_SUMMARY_SQL = f"""
+SELECT cluster, count(*) AS speeches, count(political_party) AS party_speeches,
+       count(DISTINCT member_name) AS members, count(DISTINCT political_party) AS parties
+FROM {_ASSIGNED} GROUP BY cluster
+"""
+
+CLUSTER_PARTY_WINDOW_SQL = f"""
+SELECT speech_id, cluster, political_party,
+       count(political_party) OVER (PARTITION BY cluster) AS cluster_party_count
+FROM {_ASSIGNED}
+ORDER BY political_party ASC NULLS FIRST
+"""
+
+_STANDIN = """
+asg AS (SELECT speech_id, (shard % 4)::INTEGER AS cluster FROM docs),
+sizes AS (SELECT cluster, count(*) AS n_c FROM asg GROUP BY cluster)
+"""
+
+CLUSTER_CENTROIDS_SQL = _with_clean(_CLUSTER, doc_tfidf_cte((), 0.5, 2000), _STANDIN) + """
+SELECT cluster, term, sum(weight) / any_value(n_c) AS value
+FROM w JOIN asg USING (speech_id) JOIN sizes USING (cluster)
+GROUP BY cluster, term
+HAVING sum(weight) <> 0
+"""
+
+CLUSTER_SILHOUETTE_SQL = _with_clean(_CLUSTER, doc_tfidf_cte((), 0.5, 2000), _STANDIN) + """,
+x2 AS (SELECT asg.speech_id, asg.cluster, coalesce(sum(weight * weight), 0) AS x2
+       FROM asg LEFT JOIN w USING (speech_id) GROUP BY ALL),
+cstat AS (SELECT cluster, count(*) AS n_c, sum(x2) AS y2 FROM x2 GROUP BY cluster),
+csum AS (SELECT cluster, term, sum(weight) AS s FROM w JOIN asg USING (speech_id) GROUP BY ALL),
+dots AS (SELECT w.speech_id, c.cluster AS other, sum(w.weight * c.s) AS dot
+         FROM w JOIN csum c USING (term) GROUP BY ALL),
+d AS (
+  SELECT x.speech_id, x.cluster, c.cluster AS other, c.n_c,
+         x.x2 + c.y2 / c.n_c - 2 * coalesce(dt.dot, 0) / c.n_c AS dist
+  FROM x2 x CROSS JOIN cstat c
+  LEFT JOIN dots dt ON dt.speech_id = x.speech_id AND dt.other = c.cluster),
+ab AS (
+  SELECT speech_id,
+         max(CASE WHEN other = cluster THEN dist * n_c / (n_c - 1) END) AS a,
+         max(CASE WHEN other = cluster THEN n_c END) AS n_own,
+         min(CASE WHEN other <> cluster THEN dist END) AS b
+  FROM d GROUP BY speech_id)
+SELECT count(*) AS speeches, (SELECT count(*) FROM cstat) AS clusters,
+       avg(CASE WHEN n_own <= 1 OR b IS NULL THEN 0
+                WHEN a = 0 AND b = 0 THEN 0
+                ELSE (b - a) / greatest(a, b) END) AS silhouette
+FROM ab
+"""
+
+_NB = """
+lab AS (SELECT d.speech_id, l.label, d.speech_id % 4 = 0 AS is_test
+        FROM docs d JOIN labels l USING (political_party)),
+wl AS (SELECT w.speech_id, w.term_id, w.weight, lab.label, lab.is_test
+       FROM w JOIN lab USING (speech_id)),
+nv AS (SELECT count(*) AS v FROM vocab),
+classes AS (SELECT label FROM labels),
+ntrain AS (SELECT count(*) AS n FROM lab WHERE NOT is_test),
+nc AS (SELECT label, count(*) AS n_c FROM lab WHERE NOT is_test GROUP BY label),
+sct AS (SELECT label, term_id, sum(weight) AS s FROM wl WHERE NOT is_test GROUP BY ALL),
+tc AS (SELECT label, sum(s) AS t FROM sct GROUP BY label),
+cls AS (
+  SELECT c.label,
+         ln(coalesce(nc.n_c, 0) + 1.0) - ln((SELECT n FROM ntrain) + (SELECT count(*) FROM classes)) AS prior,
+         ln(coalesce(tc.t, 0) + (SELECT v FROM nv)) AS log_norm
+  FROM classes c LEFT JOIN nc USING (label) LEFT JOIN tc USING (label)),
+xs AS (SELECT speech_id, sum(weight) AS x_total FROM wl WHERE is_test GROUP BY speech_id),
+ms AS (SELECT wl.speech_id, s.label AS cls, sum(wl.weight * ln(s.s + 1)) AS xls
+       FROM wl JOIN sct s USING (term_id) WHERE wl.is_test GROUP BY ALL),
+scores AS (
+  SELECT t.speech_id, t.label, c.label AS cls,
+         c.prior + coalesce(ms.xls, 0) - coalesce(xs.x_total, 0) * c.log_norm AS score
+  FROM lab t CROSS JOIN cls c
+  LEFT JOIN xs ON xs.speech_id = t.speech_id
+  LEFT JOIN ms ON ms.speech_id = t.speech_id AND ms.cls = c.label
+  WHERE t.is_test),
+pred AS (
+  SELECT speech_id, label, cls AS prediction FROM scores
+  QUALIFY row_number() OVER (PARTITION BY speech_id ORDER BY score DESC, cls) = 1)
+"""
+
+NAIVE_BAYES_SCORES_SQL = _with_clean(_PARTY, _LABELS_CTE, doc_tfidf_cte((), 0.5, 5000), _NB) + \
+    "SELECT speech_id, label, prediction FROM pred"
+
+METRICS_TAIL = """,
+conf AS (SELECT label, prediction, count(*) AS n FROM pred GROUP BY ALL),
+act AS (SELECT label, sum(n) AS actual, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp
+        FROM conf GROUP BY label),
+prd AS (SELECT prediction AS label, sum(n) AS predicted FROM conf GROUP BY prediction),
+f AS (SELECT a.*, coalesce(p.predicted, 0) AS predicted,
+             CASE WHEN coalesce(p.predicted, 0) = 0 OR a.tp = 0 THEN 0.0
+                  ELSE 2.0 * a.tp / (a.actual + p.predicted) END AS f1
+      FROM act a LEFT JOIN prd p USING (label))
+SELECT sum(actual)::BIGINT AS test_rows, sum(tp) / sum(actual) AS accuracy,
+       sum(f1 * actual) / sum(actual) AS weighted_f1
+FROM f
+"""
+
+NAIVE_BAYES_METRICS_SQL = _with_clean(_PARTY, _LABELS_CTE, doc_tfidf_cte((), 0.5, 5000), _NB) + \
+    METRICS_TAIL

@@ -14,6 +14,16 @@ SQL_JOBS = [
     "idf_weights", "tfidf_weights", "shard_tfidf", "corpus_keywords",
     "shard_keywords", "party_keywords", "period_keywords", "group_top_terms",
     "group_term_weights",
+    "party_features",
+    "cluster_features",
+    "cluster_member_counts",
+    "cluster_party_counts",
+    "cluster_summary",
+    "cluster_party_window",
+    "cluster_centroids",
+    "cluster_silhouette",
+    "naive_bayes_scores",
+    "naive_bayes_metrics",
 ]
 
 
