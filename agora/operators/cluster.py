@@ -106,7 +106,8 @@ def silhouette_scores(weights: DataFrame, assigned: DataFrame, key: str = "speec
                          - 2 * F.coalesce(F.col("dot"), F.lit(0.0)) / F.col("n_c")))
     own = F.col("_other") == F.col(cluster_col)
     per = pairs.groupBy(key, cluster_col).agg(
-        F.max(F.when(own, F.col("d") * F.col("n_c") / (F.col("n_c") - 1))).alias("a"),
+        F.max(F.when(own & (F.col("n_c") > 1),
+                     F.col("d") * F.col("n_c") / (F.col("n_c") - 1))).alias("a"),
         F.max(F.when(own, F.col("n_c"))).alias("n_own"),
         F.min(F.when(~own, F.col("d"))).alias("b"))
     s = (F.when((F.col("n_own") <= 1) | F.col("b").isNull(), F.lit(0.0))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agora.functions.text import drop_short_tokens, join_tokens, normalize_tokens
 from agora.operators import classify, cluster, profile
@@ -23,6 +24,7 @@ from agora.operators.features import fit_tfidf, term_frequencies, document_count
 from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
 from agora.operators.materialize import materialize
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
+from agora.session import scratch_path
 from agora.sources.tables import read_parties, read_speeches, read_stop_words
 
 KEYS = ("shard", "member_name", "political_party")
@@ -376,3 +378,297 @@ def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy and weighted F1 of the Naive Bayes predictions."""
     return classify.classification_metrics(naive_bayes_scores(spark, folder))
+
+
+# ---------------------------------------------------------------- topics
+
+def _topic_inputs(spark, folder, scope):
+    docs = _cleaned(spark, folder, columns=tuple(scope))
+    tf = term_frequencies(docs, "kept", ["speech_id"], scope)
+    n = document_counts(docs, ["speech_id"], scope, unique=True)
+    vocab = materialize(fit_vocabulary(tf, n, scope, *TOPIC_VOCAB))
+    return docs, tf, vocab
+
+
+def _scope_fields(speeches_schema, scope):
+    return [speeches_schema[c] for c in scope]
+
+
+def topics(spark: SparkSession, folder: str, scope: tuple = (), out: str | None = None,
+           resume: bool = False, k: int = 10, n_terms: int = 8) -> DataFrame:
+    """Latent topics per scope: ``(scope..., topic, rank, term, weight, sigma)``.
+
+    With ``out`` each scope's topics are written as JSON lines to its own
+    folder as soon as that scope is factorised (a rerun replaces the folder);
+    with ``resume`` scopes already written are skipped, so a restarted job
+    continues where it stopped.  The result is then read back from ``out``.
+    """
+    from agora.operators import topics as tp
+    from agora.sources import sinks
+    from agora.sources.tables import SPEECHES_SCHEMA
+
+    scope = tuple(scope)
+    fields = _scope_fields(SPEECHES_SCHEMA, scope)
+    schema = T.StructType([*tp.TOPIC_FIELDS, *fields])
+    docs, _, vocab = _topic_inputs(spark, folder, scope)
+    scopes = tp.scope_values(docs, scope)
+    if out is not None and resume:
+        done = sinks.completed_scopes(spark, out, schema, scope)
+        scopes = [s for s in scopes if s not in done]
+    def write(scope_value, result):
+        if out is None:
+            return
+        rows = tp.topic_rows(scope_value, result, n_terms)
+        frame = spark.createDataFrame(rows, T.StructType([*fields, *tp.TOPIC_FIELDS]))
+        sinks.write_by_scope(frame.coalesce(1), out, scope, "json")
+
+    results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k, scopes=scopes,
+                                  on_scope=write)
+    if out is None:
+        return tp.topics_frame(spark, results, fields, n_terms)
+    back = sinks.read_by_scope(spark, out, schema, "json")
+    return back.select(*scope, *[f.name for f in tp.TOPIC_FIELDS])
+
+
+def shard_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten topics of eight terms per shard, written as JSON per shard."""
+    return topics(spark, folder, ("shard",), out=scratch_path(spark, "shard_topics"),
+                  resume=True)
+
+
+def corpus_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten topics of eight terms over the whole corpus, written as JSON."""
+    return topics(spark, folder, (), out=scratch_path(spark, "corpus_topics"))
+
+
+def period_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten topics of eight terms per parliamentary period, one JSON folder
+    per period."""
+    return topics(spark, folder, ("parliamentary_period",),
+                  out=scratch_path(spark, "period_topics"), resume=True)
+
+
+def shard_singular_values(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest singular values of each shard's TF-IDF matrix."""
+    from agora.operators import topics as tp
+    from agora.sources.tables import SPEECHES_SCHEMA
+
+    scope = ("shard",)
+    docs, _, vocab = _topic_inputs(spark, folder, scope)
+    results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k)
+    return tp.singular_values_frame(spark, results, _scope_fields(SPEECHES_SCHEMA, scope))
+
+
+def speech_topic_weights(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each document's coordinates on its shard's topics (``x.v / sigma``)."""
+    from agora.operators import topics as tp
+    from agora.operators.features import tfidf as weigh
+    from agora.sources.tables import SPEECHES_SCHEMA
+
+    scope = ("shard",)
+    fields = _scope_fields(SPEECHES_SCHEMA, scope)
+    docs, tf, vocab = _topic_inputs(spark, folder, scope)
+    results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k)
+    factors = tp.right_factor_frame(spark, results, fields)
+    sigmas = tp.singular_values_frame(spark, results, fields)
+    weights = weigh(tf, vocab, scope)
+    return tp.document_topics(weights, docs, factors, sigmas, scope)
+
+
+# ---------------------------------------------------------------- linear SVM
+
+def _party_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    from agora.operators.vectors import tfidf_vectors, vocabulary_lists
+
+    terms, idf = vocabulary_lists(vocab)
+    return tfidf_vectors(docs.select("speech_id", "label", "kept"), "kept", terms, idf)
+
+
+def svm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """One-vs-rest linear SVM party predictions for the held-out documents
+    (``speech_id mod 4 = 0``), trained on the rest."""
+    docs, vocab, _ = _party_model_inputs(spark, folder)
+    vectors = materialize(_party_vectors(docs, vocab))
+    train, test = _fixed_split(vectors)
+    n_classes = docs.select("label").distinct().count()
+    return classify.linear_svm_ovr(train, test, n_classes)
+
+
+def svm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy and weighted F1 of the linear SVM predictions."""
+    return classify.classification_metrics(svm_scores(spark, folder))
+
+
+def party_classification(spark: SparkSession, folder: str, fraction: float = 0.1,
+                         test_fraction: float = 0.25, seed: str = "corpus",
+                         split_seed: str = "split") -> DataFrame:
+    """Naive Bayes against one-vs-rest linear SVMs on the analysis corpus
+    (all of shard 0, a ``fraction`` of the other shards): TF-IDF over the
+    classified parties' documents, a random 75/25 split, both models fitted
+    on the training part and each scored on its own test predictions."""
+    from agora.functions.sampling import uniform
+
+    speeches, stops = _tables(spark, folder)
+    sampled = sample_by_scope(speeches, "shard", {0: 1.0}, fraction, seed)
+    docs = clean_corpus(sampled, stops, min_kept=2, min_token_len=3, columns=KEYS)
+    parties = (read_parties(spark, folder).where(F.col("of_interest"))
+               .select(F.col("party_name").alias("political_party")))
+    docs = _labelled(docs.join(parties, "political_party", "left_semi"))
+    docs = materialize(docs.withColumn(
+        "is_test", uniform(split_seed, "speech_id") < F.lit(float(test_fraction))))
+    vocab, w = fit_tfidf(docs, "kept", ["speech_id", "label", "is_test"], (),
+                         *CLASSIFY_VOCAB, unique_docs=True)
+    vocab = materialize(vocab)
+    classes = docs.select("label").distinct()
+    n_classes = classes.count()
+    d = docs.select("speech_id", "label", "is_test")
+    train_docs, test_docs = d.where(~F.col("is_test")), d.where(F.col("is_test"))
+    wl = w.select("speech_id", "label", "term_id", "weight", "is_test")
+    nb = classify.naive_bayes_scores(wl.where(~F.col("is_test")), wl.where(F.col("is_test")),
+                                     train_docs, test_docs, classes, vocab)
+    vectors = materialize(_party_vectors(docs.select("speech_id", "label", "kept", "is_test")
+                                         .where(F.lit(True)), vocab)
+                          .join(d.select("speech_id", "is_test"), "speech_id"))
+    svm = classify.linear_svm_ovr(vectors.where(~F.col("is_test")),
+                                  vectors.where(F.col("is_test")), n_classes)
+    counts = d.agg(F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"))
+    rows = []
+    for name, pred in (("naive_bayes", nb), ("linear_svm", svm)):
+        m = classify.classification_metrics(pred)
+        rows.append(m.select(F.lit(name).alias("model"), "test_rows", "accuracy", "weighted_f1"))
+    report = rows[0].unionByName(rows[1])
+    return report.join(counts, how="left").select(
+        "model", "train_rows", "test_rows", "accuracy", "weighted_f1")
+
+
+# ---------------------------------------------------------------- clustering
+
+CLUSTER_K = 4
+CLUSTER_SEED = 1
+
+
+def _sampled_cluster_docs(spark, folder, fraction=0.1, seed="corpus"):
+    speeches, stops = _tables(spark, folder)
+    sampled = sample_by_scope(speeches, "shard", {0: 1.0}, fraction, seed)
+    return materialize(clean_corpus(sampled, stops, min_kept=2, min_token_len=3,
+                                    columns=KEYS))
+
+
+def cluster_speeches(spark: SparkSession, folder: str, k: int = CLUSTER_K,
+                     seed: int = CLUSTER_SEED):
+    """Bisecting k-means over the analysis corpus.  Returns
+    ``(assigned, weights)``: the documents with their ``cluster`` (ids
+    0..c-1, every id used) and the long TF-IDF table (2000 terms,
+    ``max_df`` 0.5) the clustering saw."""
+    from pyspark.ml.clustering import BisectingKMeans
+
+    from agora.operators.vectors import tfidf_vectors, vocabulary_lists
+
+    docs = _sampled_cluster_docs(spark, folder)
+    vocab, w = fit_tfidf(docs, "kept", ["speech_id"], (), *CLUSTER_VOCAB, unique_docs=True)
+    terms, idf = vocabulary_lists(vocab)
+    vectors = materialize(tfidf_vectors(docs.select("speech_id", "kept"), "kept", terms, idf))
+    model = BisectingKMeans(k=k, seed=seed, featuresCol="features",
+                            predictionCol="cluster").fit(vectors)
+    raw = model.transform(vectors).select("speech_id", F.col("cluster").cast("int"))
+    assigned = cluster.dense_cluster_ids(
+        docs.select("speech_id", *KEYS).join(raw, "speech_id"))
+    return materialize(assigned), w
+
+
+def speech_clustering(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Cluster the analysis corpus into four groups and profile them.
+
+    Returns one row per clustered document with its cluster.  Reports are
+    written under ``out`` (a fresh folder in the checkpoint root by
+    default): per cluster, speech counts by speaker (``members/``) and by
+    party (``parties/``) as CSV with one folder per cluster, and a summary
+    (``summary/``: cluster sizes with the mean silhouette) as JSON.
+    """
+    from agora.sources import sinks
+
+    out = out or scratch_path(spark, "speech_clustering")
+    assigned, w = cluster_speeches(spark, folder)
+    sinks.write_by_scope(cluster.member_counts(assigned), f"{out}/members", ("cluster",), "csv")
+    sinks.write_by_scope(cluster.party_counts(assigned), f"{out}/parties", ("cluster",), "csv")
+    sil = cluster.silhouette(w, assigned).select("silhouette")
+    summary = cluster.cluster_sizes(assigned).join(sil, how="left")
+    sinks.write_by_scope(summary.coalesce(1), f"{out}/summary", (), "json")
+    return assigned.select("speech_id", *KEYS, "cluster")
+
+
+def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre of each bisecting k-means cluster, term by term (the mean of
+    the cluster's TF-IDF vectors, zero vectors included)."""
+    assigned, w = cluster_speeches(spark, folder)
+    return cluster.centroids(w, assigned)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_party_speakers(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
+    """Per party: exact distinct speeches and the HyperLogLog estimate of
+    distinct speakers (relative standard deviation ``rsd``)."""
+    sp = distinct_speeches(read_speeches(spark, folder)
+                           .select("speech_id", "political_party", "member_name"))
+    return sp.groupBy("political_party").agg(
+        F.count(F.lit(1)).alias("exact_speeches"),
+        F.approx_count_distinct("member_name", rsd).alias("speakers"))
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per party: speeches and approximate median, 90th and 99th percentile
+    of speech length in kept tokens."""
+    from agora.operators.sketches import approx_quantiles_by
+
+    speeches, stops = _tables(spark, folder)
+    sp = clean_corpus(speeches, stops, min_kept=0, columns=("political_party",))
+    lengths = sp.select("political_party", F.size("kept").alias("length"))
+    q = approx_quantiles_by(lengths, ["political_party"], "length", [0.5, 0.9, 0.99],
+                            ["q50", "q90", "q99"])
+    return q.select("political_party", F.col("n").alias("speeches"), "q50", "q90", "q99")
+
+
+def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.001,
+                          error: float = 0.0005) -> DataFrame:
+    """Kept terms above ``support`` of all kept tokens of the documents,
+    found with bounded memory per partition."""
+    from agora.operators.sketches import heavy_hitters
+
+    docs = _cleaned(spark, folder, columns=())
+    return heavy_hitters(term_frequencies(docs, "kept", ["speech_id"]), support, error)
+
+
+# ---------------------------------------------------------------- exports
+
+def keyword_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each shard's (speaker, party) keywords as CSV with a header, one
+    folder per shard, keywords joined by commas; a rerun replaces a
+    shard's folder.  Returns the exported rows, read back."""
+    from agora.sources import sinks
+
+    out = out or scratch_path(spark, "keyword_export")
+    kw = shard_keywords(spark, folder).withColumn("keywords", join_tokens("keywords", ","))
+    kw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").partitionBy("shard").csv(out)
+    schema = T.StructType([T.StructField("member_name", T.StringType()),
+                           T.StructField("political_party", T.StringType()),
+                           T.StructField("keywords", T.StringType()),
+                           T.StructField("shard", T.IntegerType())])
+    back = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
+            .csv(out))
+    return back.select("shard", "member_name", "political_party", "keywords")
+
+
+def ingest_speeches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load delivered records (declared schema), quarantine rows without
+    tokens, drop re-deliveries and merge the rest into a clean table
+    partitioned by shard.  Returns the clean table."""
+    from agora.operators.ingest import ingest_batch
+
+    out = out or scratch_path(spark, "ingest_speeches")
+    clean_path, _ = ingest_batch(spark, read_speeches(spark, folder), out)
+    from agora.sources.tables import SPEECHES_SCHEMA
+    return spark.read.schema(SPEECHES_SCHEMA).parquet(clean_path).select(
+        *[f.name for f in SPEECHES_SCHEMA.fields])

@@ -391,3 +391,11 @@ FROM f
 
 NAIVE_BAYES_METRICS_SQL = _with_clean(_PARTY, _LABELS_CTE, doc_tfidf_cte((), 0.5, 5000), _NB) + \
     METRICS_TAIL
+
+INGEST_SPEECHES_SQL = """
+SELECT * FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+WHERE cleaned_speech IS NOT NULL AND len(list_filter(cleaned_speech, lambda x: x IS NOT NULL)) > 0
+"""
+
+KEYWORD_EXPORT_SQL = "SELECT shard, member_name, political_party, array_to_string(keywords, ',') AS keywords FROM (" + \
+    keywords_sql(["member_name", "political_party"], ["shard"]) + ")"

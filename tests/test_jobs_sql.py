@@ -24,6 +24,8 @@ SQL_JOBS = [
     "cluster_silhouette",
     "naive_bayes_scores",
     "naive_bayes_metrics",
+    "keyword_export",
+    "ingest_speeches",
 ]
 
 
