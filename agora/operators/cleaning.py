@@ -20,8 +20,15 @@ MAX_INLINE_STOP_WORDS = 50_000
 
 
 def distinct_speeches(speeches: DataFrame, key: str = "speech_id") -> DataFrame:
-    """One row per speech: re-deliveries are exact copies, keep any one."""
-    return speeches.dropDuplicates([key])
+    """One row per speech: re-deliveries are exact copies, keep any one.
+
+    Rows are hash-partitioned on ``key`` first, so the one sort that the
+    de-duplication needs runs after the shuffle, spread over all tasks,
+    rather than map-side in each scan task (copies are rare, so a map-side
+    pass would shrink almost nothing).  The result stays partitioned on
+    ``key``, which later per-speech aggregations reuse without a shuffle.
+    """
+    return speeches.repartition(key).dropDuplicates([key])
 
 
 def stop_list(stop_words: DataFrame, line_col: str = "line") -> DataFrame:
@@ -75,11 +82,15 @@ def clean_corpus(speeches: DataFrame, stop_words: DataFrame, min_kept: int = 2,
       with none are dropped.
     * ``kept``: ``tokens`` without stop words; only speeches with at least
       ``min_kept`` kept tokens are returned.
+
+    The size filter is pushed below the projection by the optimizer, which
+    then evaluates the token expressions twice; callers that materialise
+    the corpus pass ``min_kept=0`` and filter after materialising.
     """
     df = speeches.select(key, *columns, source_col)
     if dedupe:
         df = distinct_speeches(df, key)
-    df = df.withColumn("tokens", normalize_tokens(source_col)).drop(source_col)
+    df = df.select(key, *columns, normalize_tokens(source_col).alias("tokens"))
     if min_token_len is not None:
         df = (df.withColumn("tokens", drop_short_tokens("tokens", min_token_len))
               .where(F.size("tokens") > 0))

@@ -41,10 +41,13 @@ def _tables(spark: SparkSession, folder: str):
     return read_speeches(spark, folder), read_stop_words(spark, folder)
 
 
-def _cleaned(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    """The cleaned corpus, materialised once for the job's branches."""
+def _cleaned(spark: SparkSession, folder: str, min_kept: int = 2, **kw) -> DataFrame:
+    """The cleaned corpus, materialised once for the job's branches; the
+    size filter runs on the materialised rows so the token expressions are
+    evaluated once."""
     speeches, stops = _tables(spark, folder)
-    return materialize(clean_corpus(speeches, stops, **kw))
+    corpus = materialize(clean_corpus(speeches, stops, min_kept=0, **kw))
+    return corpus.where(F.size("kept") >= min_kept) if min_kept else corpus
 
 
 # ---------------------------------------------------------------- text
@@ -243,13 +246,13 @@ def _model_docs(spark: SparkSession, folder: str, of_interest: bool) -> DataFram
     """Documents of the classification (``of_interest``) or clustering
     jobs: tokens of 3+ code points, stop words removed, 2+ left."""
     speeches, stops = _tables(spark, folder)
-    docs = clean_corpus(speeches, stops, min_kept=2, min_token_len=3, columns=KEYS)
+    docs = clean_corpus(speeches, stops, min_kept=0, min_token_len=3, columns=KEYS)
     if of_interest:
         parties = (read_parties(spark, folder).where(F.col("of_interest"))
                    .select(F.col("party_name").alias("political_party")))
         docs = docs.join(parties, "political_party", "left_semi")
-        return docs
-    return materialize(docs)
+        return docs.where(F.size("kept") >= 2)
+    return materialize(docs).where(F.size("kept") >= 2)
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -371,7 +374,8 @@ def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, vocab, w = _party_model_inputs(spark, folder)
     classes = docs.select("label").distinct()
     train_docs, test_docs = _fixed_split(docs.select("speech_id", "label"))
-    train, test = _fixed_split(w.select("speech_id", "label", "term_id", "weight"))
+    w = materialize(w.select("speech_id", "label", "term_id", "weight"))
+    train, test = _fixed_split(w)
     return classify.naive_bayes_scores(train, test, train_docs, test_docs, classes, vocab)
 
 
@@ -519,6 +523,7 @@ def party_classification(spark: SparkSession, folder: str, fraction: float = 0.1
     vocab, w = fit_tfidf(docs, "kept", ["speech_id", "label", "is_test"], (),
                          *CLASSIFY_VOCAB, unique_docs=True)
     vocab = materialize(vocab)
+    w = materialize(w)
     classes = docs.select("label").distinct()
     n_classes = classes.count()
     d = docs.select("speech_id", "label", "is_test")
@@ -550,8 +555,8 @@ CLUSTER_SEED = 1
 def _sampled_cluster_docs(spark, folder, fraction=0.1, seed="corpus"):
     speeches, stops = _tables(spark, folder)
     sampled = sample_by_scope(speeches, "shard", {0: 1.0}, fraction, seed)
-    return materialize(clean_corpus(sampled, stops, min_kept=2, min_token_len=3,
-                                    columns=KEYS))
+    docs = materialize(clean_corpus(sampled, stops, min_kept=0, min_token_len=3, columns=KEYS))
+    return docs.where(F.size("kept") >= 2)
 
 
 def cluster_speeches(spark: SparkSession, folder: str, k: int = CLUSTER_K,
