@@ -14,4 +14,13 @@ Layout:
 * ``agora.streaming`` -- Structured Streaming versions of the ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs,
+# ``mapInPandas``, stateful stream functions) are shipped with the task by
+# value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

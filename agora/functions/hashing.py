@@ -49,7 +49,6 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
-@lru_cache(maxsize=1 << 16)
 def term_bucket(term: str, num_buckets: int, seed: int = 42) -> int:
     """Non-negative bucket of ``term`` among ``num_buckets``."""
     return murmur3_32(term.encode("utf-8"), seed) % num_buckets
@@ -59,6 +58,7 @@ def bucket_of(col, num_buckets: int = 5000) -> Column:
     """Column of the hashed bucket of each term in ``col``."""
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: term_bucket(t, num_buckets)).astype("int32")
+        cached = lru_cache(maxsize=1 << 16)(term_bucket)
+        return terms.map(lambda t: cached(t, num_buckets)).astype("int32")
 
     return _bucket(F.col(col) if isinstance(col, str) else col)

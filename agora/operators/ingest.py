@@ -30,7 +30,7 @@ def merge_new(spark: SparkSession, rows: DataFrame, path: str, keys=("shard", "s
               partition_cols=("shard",)) -> None:
     """Append the rows of ``rows`` whose keys are not yet in ``path``."""
     if path_exists(spark, path):
-        known = spark.read.parquet(path).select(*keys)
+        known = spark.read.schema(rows.schema).parquet(path).select(*keys)
         rows = rows.join(known, list(keys), "left_anti")
     w = rows.write.mode("append")
     if partition_cols:

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     # Let the per-scope top-k (row_number <= k with k up to 8000) be limited
     # before the shuffle instead of after it.
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    # Streaming state (ids seen, per-key counts) in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
