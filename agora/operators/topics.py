@@ -34,6 +34,27 @@ from pyspark.sql import types as T
 # one partition and large ones one per this many rows.
 ROWS_PER_PARTITION = 200_000
 
+# A scope whose dense matrix (documents x vocabulary terms) has at most this
+# many cells -- 64 MB of doubles -- is factorised exactly on the driver
+# (LAPACK), as MLlib itself does for small matrices; larger ones go to the
+# distributed solver.  Only the bounded non-zero entries are collected.
+LOCAL_MAX_CELLS = 8_000_000
+
+
+def local_svd(entries, n_rows: int, n_cols: int, k: int, rcond: float = 1e-9):
+    """``(sigma, V)`` from ``(row, col, value)`` entries of a small matrix."""
+    a = np.zeros((n_rows, n_cols))
+    for r, c, x in entries:
+        a[r, c] += x
+    _, sigma, vt = np.linalg.svd(a, full_matrices=False)
+    sigma, v = sigma[:k], vt[:k].T
+    if len(sigma) and sigma[0] > 0:
+        keep = sigma >= rcond * sigma[0]
+        sigma, v = sigma[keep], v[:, keep]
+    else:
+        sigma, v = sigma[:0], v[:, :0]
+    return sigma, orient(v)
+
 
 def truncated_svd(vectors: DataFrame, n_cols: int, k: int = 10,
                   features_col: str = "features", rcond: float = 1e-9,
@@ -132,10 +153,14 @@ def factorise_scopes(spark: SparkSession, docs: DataFrame, vocab: DataFrame,
         else:
             part = docs.where(scope_filter(scope_cols, scope)).select(terms_col)
             vec = tfidf_vectors(part, terms_col, terms, idf)
-            # The rank is at most the number of documents: asking for more
-            # would return solver noise as singular values.
-            rank_bound = min(k, n_docs.get(scope, k))
-            sigma, v = truncated_svd(vec, len(terms), rank_bound, n_rows=n_docs.get(scope))
+            rows = n_docs.get(scope, 0)
+            if rows * len(terms) <= LOCAL_MAX_CELLS:
+                entries = _entries(vec)
+                sigma, v = local_svd(entries, rows, len(terms), k)
+            else:
+                # The rank is at most the number of documents: asking for
+                # more would return solver noise as singular values.
+                sigma, v = truncated_svd(vec, len(terms), min(k, rows), n_rows=rows)
             result = (terms, sigma, v)
         if on_scope is not None:
             on_scope(scope, result)
@@ -144,6 +169,15 @@ def factorise_scopes(spark: SparkSession, docs: DataFrame, vocab: DataFrame,
     return dict(run(s) for s in scopes)
 
 
+def _entries(vectors: DataFrame, features_col: str = "features"):
+    """Non-zero ``(row, col, value)`` entries of a small vector table."""
+    out = []
+    for i, r in enumerate(vectors.select(features_col).collect()):
+        x = r[0]
+        out.extend((i, int(c), float(v)) for c, v in zip(x.indices, x.values))
+    return out
+
+
 TOPIC_FIELDS = [
     T.StructField("topic", T.IntegerType()),
     T.StructField("rank", T.IntegerType()),

@@ -242,3 +242,21 @@ def test_declared_schema_mismatch_fails(spark, tmp_path):
         .write.parquet(str(tmp_path / "speeches.parquet"))
     with pytest.raises(SchemaMismatch):
         read_speeches(spark, str(tmp_path))
+
+
+def test_distributed_svd_matches_local(spark, sf0001):
+    """The distributed solver (used above the local size bound) agrees with
+    the exact local factorisation."""
+    from agora.operators.vectors import tfidf_vectors
+    docs, _, vocab = jobs._topic_inputs(spark, sf0001, ())
+    rows = vocab.orderBy("term_id").collect()
+    terms, idf = [r.term for r in rows], [r.idf for r in rows]
+    vec = tfidf_vectors(docs.select("kept"), "kept", terms, idf)
+    n = docs.count()
+    s_dist, v_dist = tp.truncated_svd(vec, len(terms), 10, n_rows=n)
+    s_loc, v_loc = tp.local_svd(tp._entries(vec), n, len(terms), 10)
+    assert np.allclose(s_dist, s_loc, rtol=1e-8)
+    for j in range(len(s_loc)):
+        gap = min(abs(s_loc[j] - s_loc[i]) / s_loc[j] for i in range(len(s_loc)) if i != j)
+        if gap > 1e-3:
+            assert np.allclose(v_dist[:, j], v_loc[:, j], atol=1e-6)
