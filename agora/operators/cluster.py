@@ -48,13 +48,14 @@ def cluster_party_window(assigned: DataFrame, key: str = "speech_id",
     """Each row with its cluster's count of non-null parties, sorted by
     party (nulls first).  The per-cluster count is an aggregation joined
     back (one row per cluster), not a window holding a whole cluster in
-    one task."""
+    one task; the sort breaks ties by ``key`` so the range partitioning can
+    split a party that holds a large share of the rows."""
     counts = assigned.groupBy(cluster_col).agg(
         F.count(party_col).alias("cluster_party_count"))
     return (assigned.select(key, cluster_col, party_col)
             .join(counts, cluster_col)
             .select(key, cluster_col, party_col, "cluster_party_count")
-            .orderBy(F.asc_nulls_first(party_col)))
+            .orderBy(F.asc_nulls_first(party_col), F.asc(key)))
 
 
 def cluster_sizes(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
