@@ -386,8 +386,8 @@ def naive_bayes_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- topics
 
-def _topic_inputs(spark, folder, scope):
-    docs = _cleaned(spark, folder, columns=tuple(scope))
+def _topic_inputs(spark, folder, scope, extra=("political_party",)):
+    docs = _cleaned(spark, folder, columns=tuple(dict.fromkeys([*scope, *extra])))
     tf = term_frequencies(docs, "kept", ["speech_id"], scope)
     n = document_counts(docs, ["speech_id"], scope, unique=True)
     vocab = materialize(fit_vocabulary(tf, n, scope, *TOPIC_VOCAB))
@@ -677,3 +677,52 @@ def ingest_speeches(spark: SparkSession, folder: str, out: str | None = None) ->
     from agora.sources.tables import SPEECHES_SCHEMA
     return spark.read.schema(SPEECHES_SCHEMA).parquet(clean_path).select(
         *[f.name for f in SPEECHES_SCHEMA.fields])
+
+
+# ---------------------------------------------------------------- further analyses
+
+def group_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The (speaker, party) group documents as term counts: every token of
+    the group's documents (stop words included) with its number of
+    occurrences.  This is the multiset of a group document in long form,
+    which stays bounded however many speeches one group has."""
+    corpus = _cleaned(spark, folder, columns=GROUP_KEYS)
+    return term_frequencies(corpus, "tokens", list(GROUP_KEYS))
+
+
+def party_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Speakers recorded under more than one listed party: per (speaker,
+    party) their speeches and first and last sitting day.  The per-speaker
+    window runs over aggregated rows (one per party), never over speeches."""
+    from pyspark.sql import Window
+
+    sp = distinct_speeches(read_speeches(spark, folder).select(
+        "speech_id", "member_name", "political_party", "sitting_date"))
+    listed = read_parties(spark, folder).select(F.col("party_name").alias("political_party"))
+    per = (sp.where(F.col("member_name").isNotNull())
+           .join(listed, "political_party", "left_semi")
+           .groupBy("member_name", "political_party")
+           .agg(F.count(F.lit(1)).alias("speeches"),
+                F.min("sitting_date").alias("first_sitting"),
+                F.max("sitting_date").alias("last_sitting")))
+    n_parties = F.count(F.lit(1)).over(Window.partitionBy("member_name"))
+    return (per.withColumn("_n", n_parties).where(F.col("_n") > 1)
+            .select("member_name", "political_party", "speeches", "first_sitting",
+                    "last_sitting"))
+
+
+def party_topic_profile(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per party, the mean coordinate of its documents on each corpus-wide
+    topic (documents without vocabulary terms count as 0)."""
+    from agora.operators import topics as tp
+    from agora.operators.features import tfidf as weigh
+
+    docs, tf, vocab = _topic_inputs(spark, folder, ())
+    results = tp.factorise_scopes(spark, docs, vocab, (), "kept", k)
+    factors = tp.right_factor_frame(spark, results, [])
+    sigmas = tp.singular_values_frame(spark, results, [])
+    coords = tp.document_topics(weigh(tf, vocab, ()), docs, factors, sigmas, ())
+    parties = docs.select("speech_id", "political_party")
+    return (coords.join(parties, "speech_id")
+            .groupBy("political_party", "topic")
+            .agg(F.count(F.lit(1)).alias("documents"), F.avg("weight").alias("mean_weight")))

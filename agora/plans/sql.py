@@ -399,3 +399,21 @@ WHERE cleaned_speech IS NOT NULL AND len(list_filter(cleaned_speech, lambda x: x
 
 KEYWORD_EXPORT_SQL = "SELECT shard, member_name, political_party, array_to_string(keywords, ',') AS keywords FROM (" + \
     keywords_sql(["member_name", "political_party"], ["shard"]) + ")"
+
+GROUP_TERM_COUNTS_SQL = "WITH " + CLEAN_CTE + """
+SELECT member_name, political_party, u.t AS term, count(*) AS tf
+FROM docs, unnest(tokens) AS u(t)
+GROUP BY ALL
+"""
+
+PARTY_SWITCHES_SQL = """
+WITH per AS (
+  SELECT member_name, political_party, count(*) AS speeches,
+         min(sitting_date) AS first_sitting, max(sitting_date) AS last_sitting
+  FROM (SELECT DISTINCT ON (speech_id) * FROM speeches)
+  WHERE member_name IS NOT NULL
+    AND political_party IN (SELECT party_name FROM parties)
+  GROUP BY member_name, political_party)
+SELECT * FROM per
+WHERE member_name IN (SELECT member_name FROM per GROUP BY member_name HAVING count(*) > 1)
+"""

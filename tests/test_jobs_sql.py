@@ -26,6 +26,8 @@ SQL_JOBS = [
     "naive_bayes_metrics",
     "keyword_export",
     "ingest_speeches",
+    "group_term_counts",
+    "party_switches",
 ]
 
 

@@ -260,3 +260,20 @@ def test_distributed_svd_matches_local(spark, sf0001):
         gap = min(abs(s_loc[j] - s_loc[i]) / s_loc[j] for i in range(len(s_loc)) if i != j)
         if gap > 1e-3:
             assert np.allclose(v_dist[:, j], v_loc[:, j], atol=1e-6)
+
+
+def test_party_topic_profile_matches_numpy(spark, sf0001):
+    got = {(r.political_party, r.topic): (r.documents, r.mean_weight)
+           for r in jobs.party_topic_profile(spark, sf0001).collect()}
+    docs, tf, vocab = jobs._topic_inputs(spark, sf0001, ())
+    terms, sigma, v = tp.factorise_scopes(spark, docs, vocab, (), "kept", 10)[()]
+    from agora.operators.features import tfidf
+    rows = docs.select("speech_id", "political_party").collect()
+    a, index = _dense(tfidf(tf, vocab, ()), "speech_id", [r.speech_id for r in rows], len(terms))
+    u = a @ v / sigma
+    for party in {r.political_party for r in rows}:
+        members = [index[r.speech_id] for r in rows if r.political_party == party]
+        for t in range(len(sigma)):
+            n, mean = got[(party, t)]
+            assert n == len(members)
+            assert math.isclose(mean, u[members, t].mean(), abs_tol=1e-9)
