@@ -20,3 +20,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Eagerly checkpoint ``df`` into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Rows per partition for the input of an iterative MLlib fit.  Each
+# iteration is one Spark job over every partition, so tiny inputs run as one
+# task per iteration and large ones as one task per this many rows.
+FIT_ROWS_PER_PARTITION = 100_000
+
+
+def materialize_for_fit(df: DataFrame, n_rows: int,
+                        rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+    """Checkpoint ``df`` (about ``n_rows`` rows) with a partition count sized
+    to its rows, as the input of an iterative fit (clustering, linear SVM)."""
+    parts = max(1, -(-n_rows // rows_per_partition))
+    return materialize(df.repartition(parts))

@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame
 
 def vocabulary_lists(vocab: DataFrame) -> tuple[list[str], list[float]]:
     """Terms and IDF values of a (single-scope) vocabulary, by term_id."""
-    rows = vocab.select("term_id", "term", "idf").orderBy("term_id").collect()
-    return [r["term"] for r in rows], [float(r["idf"]) for r in rows]
+    terms, idf, _ = vocabulary_with_size(vocab)
+    return terms, idf
+
+
+def vocabulary_with_size(vocab: DataFrame) -> tuple[list[str], list[float], int]:
+    """Terms, IDF values and the number of documents the vocabulary was
+    fitted on (0 when it is empty), in one small collect."""
+    rows = vocab.select("term_id", "term", "idf", "n_docs").orderBy("term_id").collect()
+    n_docs = int(rows[0]["n_docs"]) if rows else 0
+    return [r["term"] for r in rows], [float(r["idf"]) for r in rows], n_docs
 
 
 def tfidf_vectors(docs: DataFrame, terms_col: str, terms: list[str], idf: list[float],

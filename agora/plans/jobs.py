@@ -22,7 +22,7 @@ from agora.operators import cleaning
 from agora.operators.cleaning import clean_corpus, distinct_speeches
 from agora.operators.features import fit_tfidf, term_frequencies, document_counts, vocabulary as fit_vocabulary
 from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
-from agora.operators.materialize import materialize
+from agora.operators.materialize import materialize, materialize_for_fit
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
 from agora.session import scratch_path
 from agora.sources.tables import read_parties, read_speeches, read_stop_words
@@ -265,7 +265,7 @@ def _party_model_inputs(spark, folder):
     docs = _labelled(_model_docs(spark, folder, True))
     vocab, w = fit_tfidf(docs, "kept", ["speech_id", "label"], (), *CLASSIFY_VOCAB,
                          unique_docs=True)
-    return docs, vocab, w
+    return docs, materialize(vocab), w
 
 
 def party_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,18 +481,20 @@ def speech_topic_weights(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 # ---------------------------------------------------------------- linear SVM
 
-def _party_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    from agora.operators.vectors import tfidf_vectors, vocabulary_lists
+def _party_vectors(docs: DataFrame, vocab: DataFrame, extra=()) -> DataFrame:
+    """TF-IDF vectors of the labelled documents, staged for an iterative fit."""
+    from agora.operators.vectors import tfidf_vectors, vocabulary_with_size
 
-    terms, idf = vocabulary_lists(vocab)
-    return tfidf_vectors(docs.select("speech_id", "label", "kept"), "kept", terms, idf)
+    terms, idf, n_docs = vocabulary_with_size(vocab)
+    vec = tfidf_vectors(docs.select("speech_id", "label", "kept", *extra), "kept", terms, idf)
+    return materialize_for_fit(vec.drop("kept"), n_docs)
 
 
 def svm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """One-vs-rest linear SVM party predictions for the held-out documents
     (``speech_id mod 4 = 0``), trained on the rest."""
     docs, vocab, _ = _party_model_inputs(spark, folder)
-    vectors = materialize(_party_vectors(docs, vocab))
+    vectors = _party_vectors(docs, vocab)
     train, test = _fixed_split(vectors)
     n_classes = docs.select("label").distinct().count()
     return classify.linear_svm_ovr(train, test, n_classes)
@@ -531,9 +533,7 @@ def party_classification(spark: SparkSession, folder: str, fraction: float = 0.1
     wl = w.select("speech_id", "label", "term_id", "weight", "is_test")
     nb = classify.naive_bayes_scores(wl.where(~F.col("is_test")), wl.where(F.col("is_test")),
                                      train_docs, test_docs, classes, vocab)
-    vectors = materialize(_party_vectors(docs.select("speech_id", "label", "kept", "is_test")
-                                         .where(F.lit(True)), vocab)
-                          .join(d.select("speech_id", "is_test"), "speech_id"))
+    vectors = _party_vectors(docs, vocab, extra=("is_test",))
     svm = classify.linear_svm_ovr(vectors.where(~F.col("is_test")),
                                   vectors.where(F.col("is_test")), n_classes)
     counts = d.agg(F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"))
@@ -567,12 +567,13 @@ def cluster_speeches(spark: SparkSession, folder: str, k: int = CLUSTER_K,
     ``max_df`` 0.5) the clustering saw."""
     from pyspark.ml.clustering import BisectingKMeans
 
-    from agora.operators.vectors import tfidf_vectors, vocabulary_lists
+    from agora.operators.vectors import tfidf_vectors, vocabulary_with_size
 
     docs = _sampled_cluster_docs(spark, folder)
     vocab, w = fit_tfidf(docs, "kept", ["speech_id"], (), *CLUSTER_VOCAB, unique_docs=True)
-    terms, idf = vocabulary_lists(vocab)
-    vectors = materialize(tfidf_vectors(docs.select("speech_id", "kept"), "kept", terms, idf))
+    terms, idf, n_docs = vocabulary_with_size(materialize(vocab))
+    vectors = materialize_for_fit(
+        tfidf_vectors(docs.select("speech_id", "kept"), "kept", terms, idf).drop("kept"), n_docs)
     model = BisectingKMeans(k=k, seed=seed, featuresCol="features",
                             predictionCol="cluster").fit(vectors)
     raw = model.transform(vectors).select("speech_id", F.col("cluster").cast("int"))
