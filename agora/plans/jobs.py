@@ -358,7 +358,7 @@ def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette of the clustering features under the stand-in clusters."""
     docs, _, w = _cluster_inputs(spark, folder)
     assigned = _standin_assignment(docs.select("speech_id", "shard"))
-    return cluster.silhouette(w, assigned)
+    return cluster.silhouette(materialize(w), assigned)
 
 
 # ---------------------------------------------------------------- Naive Bayes
@@ -579,7 +579,7 @@ def cluster_speeches(spark: SparkSession, folder: str, k: int = CLUSTER_K,
     raw = model.transform(vectors).select("speech_id", F.col("cluster").cast("int"))
     assigned = cluster.dense_cluster_ids(
         docs.select("speech_id", *KEYS).join(raw, "speech_id"))
-    return materialize(assigned), w
+    return materialize(assigned), materialize(w)
 
 
 def speech_clustering(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
