@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.operators.materialize import materialize
+
 
 def approx_distinct_by(df: DataFrame, group_cols: Sequence[str], col: str,
                        rsd: float = 0.05, out_col: str = "approx_distinct") -> DataFrame:
@@ -70,7 +72,10 @@ def heavy_hitters(counts: DataFrame, support: float = 0.001, error: float = 0.00
     capacity = max(1, math.ceil(2.0 / error) - 1)
     partial = counts.select(term_col, count_col).mapInPandas(
         _misra_gries(capacity, term_col, count_col), "term string, count bigint")
-    merged = partial.groupBy("term").agg(F.sum("count").alias("estimate"))
+    # The merged summaries are small (partitions x capacity rows at most);
+    # materialising them keeps the one pass over the data a single pass,
+    # although the total is read separately.
+    merged = materialize(partial.groupBy("term").agg(F.sum("count").alias("estimate")))
     total = merged.where(F.col("term").isNull()).select("estimate").scalar()
     cut = F.lit(support - error / 2.0) * total
     return (merged.where(F.col("term").isNotNull() & (F.col("estimate") >= cut))

@@ -655,15 +655,12 @@ def keyword_export(spark: SparkSession, folder: str, out: str | None = None) ->
 
     out = out or scratch_path(spark, "keyword_export")
     kw = shard_keywords(spark, folder).withColumn("keywords", join_tokens("keywords", ","))
-    kw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
-        .option("ignoreTrailingWhiteSpace", "false").partitionBy("shard").csv(out)
+    sinks.write_by_scope(kw, out, ("shard",), "csv")
     schema = T.StructType([T.StructField("member_name", T.StringType()),
                            T.StructField("political_party", T.StringType()),
                            T.StructField("keywords", T.StringType()),
                            T.StructField("shard", T.IntegerType())])
-    back = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .csv(out))
+    back = sinks.read_by_scope(spark, out, schema, "csv")
     return back.select("shard", "member_name", "political_party", "keywords")
 
 

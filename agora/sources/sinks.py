@@ -29,7 +29,10 @@ def write_by_scope(df: DataFrame, path: str, scope_cols: Sequence[str] = (),
     if fmt == "json":
         w.json(path)
     elif fmt == "csv":
-        w.option("header", str(header).lower()).csv(path)
+        # Values are written exactly: no trimming of leading/trailing blanks.
+        (w.option("header", str(header).lower())
+         .option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(path))
     elif fmt == "parquet":
         w.parquet(path)
     else:
@@ -51,7 +54,7 @@ def read_by_scope(spark: SparkSession, path: str, schema: T.StructType,
     if fmt == "json":
         return r.json(path)
     if fmt == "csv":
-        return r.option("header", str(header).lower()).csv(path)
+        return r.option("header", str(header).lower()).option("multiLine", "true").csv(path)
     return r.parquet(path)
 
 

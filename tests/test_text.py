@@ -55,3 +55,25 @@ def test_like_filter_without_escape(spark):
     assert profile.like_filter(df, "member_name", "%%").count() == 3
     assert [r[0] for r in profile.like_filter(df, "member_name", "a\\%").collect()] == ["a\\b"]
     assert profile.like_filter(df, "member_name", "_b").count() == 1
+
+
+def test_scoped_csv_round_trip_keeps_blanks(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from agora.sources import sinks
+
+    # Invented labels with leading and trailing blanks, a comma and a null.
+    rows = [(0, " lead", 1), (0, "trail ", 2), (1, "a,b", 3), (1, None, 4)]
+    schema = T.StructType([T.StructField("cluster", T.IntegerType()),
+                           T.StructField("political_party", T.StringType()),
+                           T.StructField("n", T.LongType())])
+    df = spark.createDataFrame(rows, schema)
+    out = str(tmp_path / "csv")
+    sinks.write_by_scope(df, out, ("cluster",), "csv")
+    back = sinks.read_by_scope(spark, out, T.StructType(schema.fields[1:] + schema.fields[:1]), "csv")
+    got = sorted(((r.cluster, r.political_party, r.n) for r in back.collect()),
+                 key=lambda r: (r[0], r[2]))
+    assert got == sorted(rows, key=lambda r: (r[0], r[2]))
+    sinks.write_by_scope(df.where("cluster = 1"), out, ("cluster",), "csv")
+    again = sinks.read_by_scope(spark, out, back.schema, "csv")
+    assert again.count() == 4
