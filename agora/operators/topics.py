@@ -123,15 +123,46 @@ def scope_filter(scope_cols: Sequence[str], values: tuple):
     return cond
 
 
+# Scopes factorised locally are collected together, in batches whose dense
+# size stays under this many cells in total.
+LOCAL_BATCH_CELLS = 4 * LOCAL_MAX_CELLS
+
+
+def _local_weights(docs: DataFrame, vocab: DataFrame, scope_cols: Sequence[str],
+                   terms_col: str, scopes: list[tuple]):
+    """``{scope: [(doc, term_id, weight), ...]}`` for the given scopes in one
+    Spark job (the caller bounds their total size)."""
+    from agora.operators.features import term_frequencies, tfidf
+
+    cond = F.lit(False)
+    for s in scopes:
+        cond = cond | scope_filter(scope_cols, s)
+    part = docs.where(cond)
+    tf = term_frequencies(part.withColumn("_doc", F.monotonically_increasing_id()),
+                          terms_col, ["_doc"], scope_cols)
+    w = tfidf(tf, vocab.where(cond), scope_cols).select(*scope_cols, "_doc", "term_id", "weight")
+    out: dict[tuple, list] = {s: [] for s in scopes}
+    pdf = w.toPandas()
+    if len(pdf):
+        keys = list(zip(*[pdf[c] for c in scope_cols])) if scope_cols else [()] * len(pdf)
+        for key, doc, term_id, weight in zip(keys, pdf["_doc"], pdf["term_id"], pdf["weight"]):
+            out[tuple(key)].append((int(doc), int(term_id), float(weight)))
+    return out
+
+
 def factorise_scopes(spark: SparkSession, docs: DataFrame, vocab: DataFrame,
                      scope_cols: Sequence[str], terms_col: str = "kept", k: int = 10,
-                     scopes: list[tuple] | None = None, on_scope=None) -> dict:
-    """Run :func:`truncated_svd` for each scope.
+                     scopes: list[tuple] | None = None, on_done=None) -> dict:
+    """Run the truncated SVD of each scope's TF-IDF matrix.
 
     ``docs`` must hold ``terms_col`` and the scope columns (materialise it
     first: every scope reads it); ``vocab`` is the per-scope vocabulary.
-    Returns ``{scope: (terms, sigma, V)}``; ``on_scope(scope, result)`` is
-    called as each scope finishes (used to write results incrementally).
+    Scopes whose dense matrix is under :data:`LOCAL_MAX_CELLS` are collected
+    together (one job per bounded batch) and factorised exactly with LAPACK;
+    the others go to the distributed solver one by one.  Returns
+    ``{scope: (terms, sigma, V)}``; ``on_done(pairs)`` is called with the
+    ``(scope, result)`` pairs of each finished batch (used to write results
+    incrementally, so a restarted job can skip them).
     """
     from agora.operators.vectors import tfidf_vectors
 
@@ -143,30 +174,52 @@ def factorise_scopes(spark: SparkSession, docs: DataFrame, vocab: DataFrame,
         if key in by_scope:
             by_scope[key].append((r["term_id"], r["term"], float(r["idf"])))
             n_docs[key] = int(r["n_docs"])
-
-    def run(scope):
-        entries = sorted(by_scope[scope])
+    results: dict[tuple, tuple] = {}
+
+    def done(pairs):
+        results.update(pairs)
+        if on_done is not None and pairs:
+            on_done(pairs)
+
+    local, distributed = [], []
+    for s in scopes:
+        cells = n_docs.get(s, 0) * len(by_scope[s])
+        if not by_scope[s]:
+            done([(s, ([], np.zeros(0), np.zeros((0, 0))))])
+        elif cells <= LOCAL_MAX_CELLS:
+            local.append((s, cells))
+        else:
+            distributed.append(s)
+
+    batch, size = [], 0
+    for i, (s, cells) in enumerate(local):
+        batch.append(s)
+        size += cells
+        if size >= LOCAL_BATCH_CELLS or i == len(local) - 1:
+            entries = _local_weights(docs, vocab, scope_cols, terms_col, batch)
+            pairs = []
+            for b in batch:
+                terms = [e[1] for e in sorted(by_scope[b])]
+                rows = {d for d, _, _ in entries[b]}
+                index = {d: j for j, d in enumerate(sorted(rows))}
+                cells_b = [(index[d], t, x) for d, t, x in entries[b]]
+                sigma, v = local_svd(cells_b, max(1, len(index)), len(terms), k)
+                pairs.append((b, (terms, sigma, v)))
+            done(pairs)
+            batch, size = [], 0
+
+    for s in distributed:
+        entries = sorted(by_scope[s])
         terms = [e[1] for e in entries]
         idf = [e[2] for e in entries]
-        if not terms:
-            result = (terms, np.zeros(0), np.zeros((0, 0)))
-        else:
-            part = docs.where(scope_filter(scope_cols, scope)).select(terms_col)
-            vec = tfidf_vectors(part, terms_col, terms, idf)
-            rows = n_docs.get(scope, 0)
-            if rows * len(terms) <= LOCAL_MAX_CELLS:
-                entries = _entries(vec)
-                sigma, v = local_svd(entries, rows, len(terms), k)
-            else:
-                # The rank is at most the number of documents: asking for
-                # more would return solver noise as singular values.
-                sigma, v = truncated_svd(vec, len(terms), min(k, rows), n_rows=rows)
-            result = (terms, sigma, v)
-        if on_scope is not None:
-            on_scope(scope, result)
-        return scope, result
-
-    return dict(run(s) for s in scopes)
+        part = docs.where(scope_filter(scope_cols, s)).select(terms_col)
+        vec = tfidf_vectors(part, terms_col, terms, idf)
+        rows = n_docs.get(s, 0)
+        # The rank is at most the number of documents: asking for more would
+        # return solver noise as singular values.
+        sigma, v = truncated_svd(vec, len(terms), min(k, rows), n_rows=rows)
+        done([(s, (terms, sigma, v))])
+    return {s: results[s] for s in scopes}
 
 
 def _entries(vectors: DataFrame, features_col: str = "features"):

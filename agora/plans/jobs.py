@@ -119,8 +119,7 @@ def label_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per shard: speeches, documents, tokens, kept tokens, distinct terms."""
-    speeches, stops = _tables(spark, folder)
-    everything = clean_corpus(speeches, stops, min_kept=0, columns=("shard",))
+    everything = _cleaned(spark, folder, min_kept=0, columns=("shard",))
     return profile.corpus_profile(everything, "shard")
 
 
@@ -419,15 +418,16 @@ def topics(spark: SparkSession, folder: str, scope: tuple = (), out: str | None
     if out is not None and resume:
         done = sinks.completed_scopes(spark, out, schema, scope)
         scopes = [s for s in scopes if s not in done]
-    def write(scope_value, result):
+    def write(pairs):
         if out is None:
             return
-        rows = tp.topic_rows(scope_value, result, n_terms)
+        rows = [row for scope_value, result in pairs
+                for row in tp.topic_rows(scope_value, result, n_terms)]
         frame = spark.createDataFrame(rows, T.StructType([*fields, *tp.TOPIC_FIELDS]))
         sinks.write_by_scope(frame.coalesce(1), out, scope, "json")
 
     results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k, scopes=scopes,
-                                  on_scope=write)
+                                  on_done=write)
     if out is None:
         return tp.topics_frame(spark, results, fields, n_terms)
     back = sinks.read_by_scope(spark, out, schema, "json")
