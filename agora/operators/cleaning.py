@@ -25,10 +25,14 @@ def distinct_speeches(speeches: DataFrame, key: str = "speech_id") -> DataFrame:
     Rows are hash-partitioned on ``key`` first, so the one sort that the
     de-duplication needs runs after the shuffle, spread over all tasks,
     rather than map-side in each scan task (copies are rare, so a map-side
-    pass would shrink almost nothing).  The result stays partitioned on
-    ``key``, which later per-speech aggregations reuse without a shuffle.
+    pass would shrink almost nothing).  The partition count is given
+    explicitly (the session's shuffle partitions), so adaptive execution
+    keeps the hash partitioning instead of coalescing it away: it survives
+    materialisation, and later per-speech aggregations reuse it without
+    another shuffle.
     """
-    return speeches.repartition(key).dropDuplicates([key])
+    n = int(speeches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return speeches.repartition(n, key).dropDuplicates([key])
 
 
 def stop_list(stop_words: DataFrame, line_col: str = "line") -> DataFrame:

@@ -34,3 +34,22 @@ def materialize_for_fit(df: DataFrame, n_rows: int,
     to its rows, as the input of an iterative fit (clustering, linear SVM)."""
     parts = max(1, -(-n_rows // rows_per_partition))
     return materialize(df.repartition(parts))
+
+
+def materialize_bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed on ``key`` under the checkpoint
+    folder and read it back.
+
+    Unlike a checkpoint, a bucketed table keeps its hash partitioning
+    across the write: aggregations keyed by ``key`` (or by ``key`` and
+    more columns, such as per-speech term counts) then run without a
+    shuffle.  The bucket count defaults to the session's shuffle partitions.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"agora_stage_{uuid.uuid4().hex[:16]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
+    df.write.option("path", path).bucketBy(n, key).saveAsTable(name)
+    return spark.table(name)

@@ -22,7 +22,7 @@ from agora.operators import cleaning
 from agora.operators.cleaning import clean_corpus, distinct_speeches
 from agora.operators.features import fit_tfidf, term_frequencies, document_counts, vocabulary as fit_vocabulary
 from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
-from agora.operators.materialize import materialize, materialize_for_fit
+from agora.operators.materialize import materialize, materialize_bucketed, materialize_for_fit
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
 from agora.session import scratch_path
 from agora.sources.tables import read_parties, read_speeches, read_stop_words
@@ -46,7 +46,7 @@ def _cleaned(spark: SparkSession, folder: str, min_kept: int = 2, **kw) -> DataF
     size filter runs on the materialised rows so the token expressions are
     evaluated once."""
     speeches, stops = _tables(spark, folder)
-    corpus = materialize(clean_corpus(speeches, stops, min_kept=0, **kw))
+    corpus = materialize_bucketed(clean_corpus(speeches, stops, min_kept=0, **kw), "speech_id")
     return corpus.where(F.size("kept") >= min_kept) if min_kept else corpus
 
 
@@ -251,7 +251,7 @@ def _model_docs(spark: SparkSession, folder: str, of_interest: bool) -> DataFram
                    .select(F.col("party_name").alias("political_party")))
         docs = docs.join(parties, "political_party", "left_semi")
         return docs.where(F.size("kept") >= 2)
-    return materialize(docs).where(F.size("kept") >= 2)
+    return materialize_bucketed(docs, "speech_id").where(F.size("kept") >= 2)
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -555,7 +555,8 @@ CLUSTER_SEED = 1
 def _sampled_cluster_docs(spark, folder, fraction=0.1, seed="corpus"):
     speeches, stops = _tables(spark, folder)
     sampled = sample_by_scope(speeches, "shard", {0: 1.0}, fraction, seed)
-    docs = materialize(clean_corpus(sampled, stops, min_kept=0, min_token_len=3, columns=KEYS))
+    docs = materialize_bucketed(
+        clean_corpus(sampled, stops, min_kept=0, min_token_len=3, columns=KEYS), "speech_id")
     return docs.where(F.size("kept") >= 2)
 
 
