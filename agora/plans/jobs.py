@@ -257,7 +257,7 @@ def _model_docs(spark: SparkSession, folder: str, of_interest: bool) -> DataFram
 def _labelled(docs: DataFrame) -> DataFrame:
     """Attach the class label; the label table has one row per class."""
     labels = profile.label_index(docs).select("political_party", "label")
-    return materialize(docs.join(F.broadcast(labels), "political_party"))
+    return materialize_bucketed(docs.join(F.broadcast(labels), "political_party"), "speech_id")
 
 
 def _party_model_inputs(spark, folder):
