@@ -51,5 +51,11 @@ def materialize_bucketed(df: DataFrame, key: str, buckets: int | None = None) ->
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"agora_stage_{uuid.uuid4().hex[:16]}"
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
-    df.write.option("path", path).bucketBy(n, key).saveAsTable(name)
+    try:
+        df.write.option("path", path).bucketBy(n, key).saveAsTable(name)
+    except Exception:
+        # A catalog that cannot take the table (read-only database, no
+        # write permission): fall back to a checkpoint, which loses only
+        # the partitioning.
+        return materialize(df)
     return spark.table(name)
