@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.functions.text import drop_short_tokens, join_tokens, normalize_tokens
-from agora.operators import classify, cluster, profile
-from agora.operators import cleaning
+from agora.operators import classify, cleaning, cluster, profile
 from agora.operators.cleaning import clean_corpus, distinct_speeches
-from agora.operators.features import fit_tfidf, term_frequencies, document_counts, vocabulary as fit_vocabulary
-from agora.operators.keywords import GROUP_KEYS, group_keywords, group_term_weights as fit_group_weights, threshold_terms
+from agora.operators.features import document_counts, fit_tfidf, term_frequencies
+from agora.operators.features import vocabulary as fit_vocabulary
+from agora.operators.keywords import GROUP_KEYS, group_keywords
+from agora.operators.keywords import group_term_weights as fit_group_weights
 from agora.operators.materialize import materialize, materialize_bucketed, materialize_for_fit
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
 from agora.session import scratch_path

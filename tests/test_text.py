@@ -1,7 +1,5 @@
 """Small fixed cases for token normalisation, stop words and audits."""
 
-from pyspark.sql import functions as F
-
 from agora.functions.text import drop_short_tokens, normalize_tokens, remove_stopwords
 from agora.operators import profile
 from agora.operators.cleaning import stop_list
