@@ -35,19 +35,33 @@ from pyspark.sql import types as T
 ROWS_PER_PARTITION = 200_000
 
 # A scope whose dense matrix (documents x vocabulary terms) has at most this
-# many cells -- 64 MB of doubles -- is factorised exactly on the driver
+# many cells -- 128 MB of doubles -- is factorised exactly on the driver
 # (LAPACK), as MLlib itself does for small matrices; larger ones go to the
 # distributed solver.  Only the bounded non-zero entries are collected.
-LOCAL_MAX_CELLS = 8_000_000
+LOCAL_MAX_CELLS = 16_000_000
 
 
 def local_svd(entries, n_rows: int, n_cols: int, k: int, rcond: float = 1e-9):
-    """``(sigma, V)`` from ``(row, col, value)`` entries of a small matrix."""
+    """``(sigma, V)`` from the entries of a small matrix: ``(row, col,
+    value)`` tuples or a tuple of three NumPy arrays.
+
+    The top ``k`` pairs come from the eigen-decomposition of the smaller
+    Gram matrix (``A A^T`` or ``A^T A``), an order of magnitude faster than a
+    full SVD of a wide matrix.  Squaring limits the precision of values far
+    below the largest, so when a kept value is under 1e-6 of the largest the
+    scope is redone with a full SVD.
+    """
     a = np.zeros((n_rows, n_cols))
-    for r, c, x in entries:
-        a[r, c] += x
-    _, sigma, vt = np.linalg.svd(a, full_matrices=False)
-    sigma, v = sigma[:k], vt[:k].T
+    if isinstance(entries, tuple):
+        rows, cols, vals = entries
+    else:
+        rows, cols, vals = (np.asarray(x) for x in zip(*entries)) if entries else ([], [], [])
+    np.add.at(a, (np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)),
+              np.asarray(vals, dtype=float))
+    sigma, v = _gram_svd(a, k)
+    if len(sigma) and sigma[-1] < 1e-6 * sigma[0]:
+        _, sigma, vt = np.linalg.svd(a, full_matrices=False)
+        sigma, v = sigma[:k], vt[:k].T
     if len(sigma) and sigma[0] > 0:
         keep = sigma >= rcond * sigma[0]
         sigma, v = sigma[keep], v[:, keep]
@@ -56,6 +70,22 @@ def local_svd(entries, n_rows: int, n_cols: int, k: int, rcond: float = 1e-9):
     return sigma, orient(v)
 
 
+def _gram_svd(a: np.ndarray, k: int):
+    m, n = a.shape
+    if m <= n:
+        w, q = np.linalg.eigh(a @ a.T)
+        order = np.argsort(w)[::-1][:k]
+        w = np.clip(w[order], 0.0, None)
+        sigma = np.sqrt(w)
+        nz = sigma > 0
+        v = np.zeros((n, len(order)))
+        v[:, nz] = (a.T @ q[:, order[nz]]) / sigma[nz]
+        return sigma, v
+    w, q = np.linalg.eigh(a.T @ a)
+    order = np.argsort(w)[::-1][:k]
+    return np.sqrt(np.clip(w[order], 0.0, None)), q[:, order]
+
+
 def truncated_svd(vectors: DataFrame, n_cols: int, k: int = 10,
                   features_col: str = "features", rcond: float = 1e-9,
                   n_rows: int | None = None):
@@ -130,23 +160,29 @@ LOCAL_BATCH_CELLS = 4 * LOCAL_MAX_CELLS
 
 def _local_weights(docs: DataFrame, vocab: DataFrame, scope_cols: Sequence[str],
                    terms_col: str, scopes: list[tuple]):
-    """``{scope: [(doc, term_id, weight), ...]}`` for the given scopes in one
-    Spark job (the caller bounds their total size)."""
+    """``{scope: (rows, term_ids, weights)}`` NumPy arrays for the given
+    scopes, rows numbered 0..n-1 per scope, from one Spark job (the caller
+    bounds their total size)."""
     from agora.operators.features import term_frequencies, tfidf
 
     cond = F.lit(False)
     for s in scopes:
         cond = cond | scope_filter(scope_cols, s)
-    part = docs.where(cond)
-    tf = term_frequencies(part.withColumn("_doc", F.monotonically_increasing_id()),
-                          terms_col, ["_doc"], scope_cols)
-    w = tfidf(tf, vocab.where(cond), scope_cols).select(*scope_cols, "_doc", "term_id", "weight")
-    out: dict[tuple, list] = {s: [] for s in scopes}
+    # Any row number will do: it only tells the documents of a scope apart.
+    part = docs.where(cond).withColumn("_doc", F.monotonically_increasing_id())
+    tf = term_frequencies(part, terms_col, ["_doc"], scope_cols)
+    w = tfidf(tf, vocab.where(cond), scope_cols).select(*scope_cols, "_doc", "term_id",
+                                                        "weight")
     pdf = w.toPandas()
-    if len(pdf):
-        keys = list(zip(*[pdf[c] for c in scope_cols])) if scope_cols else [()] * len(pdf)
-        for key, doc, term_id, weight in zip(keys, pdf["_doc"], pdf["term_id"], pdf["weight"]):
-            out[tuple(key)].append((int(doc), int(term_id), float(weight)))
+    empty = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    out: dict[tuple, tuple] = {s: empty for s in scopes}
+    if not len(pdf):
+        return out
+    groups = pdf.groupby(list(scope_cols), sort=False) if scope_cols else [((), pdf)]
+    for key, g in groups:
+        key = key if isinstance(key, tuple) else (key,)
+        rows = np.unique(g["_doc"].to_numpy(), return_inverse=True)[1]
+        out[tuple(key)] = (rows, g["term_id"].to_numpy(np.int64), g["weight"].to_numpy(float))
     return out
 
 
@@ -200,10 +236,9 @@ def factorise_scopes(spark: SparkSession, docs: DataFrame, vocab: DataFrame,
             pairs = []
             for b in batch:
                 terms = [e[1] for e in sorted(by_scope[b])]
-                rows = {d for d, _, _ in entries[b]}
-                index = {d: j for j, d in enumerate(sorted(rows))}
-                cells_b = [(index[d], t, x) for d, t, x in entries[b]]
-                sigma, v = local_svd(cells_b, max(1, len(index)), len(terms), k)
+                rows, cols, vals = entries[b]
+                n_b = int(rows.max()) + 1 if len(rows) else 1
+                sigma, v = local_svd((rows, cols, vals), n_b, len(terms), k)
                 pairs.append((b, (terms, sigma, v)))
             done(pairs)
             batch, size = [], 0
