@@ -303,18 +303,30 @@ def singular_values_frame(spark: SparkSession, results: dict,
 def right_factor_frame(spark: SparkSession, results: dict,
                        scope_fields: Sequence[T.StructField]) -> DataFrame:
     """``(scope..., term_id, topic, v, sigma)``: the right factors as a
-    table (vocabulary times topics per scope) for joining to documents."""
-    rows = []
+    table (vocabulary times topics per scope) for joining to documents,
+    built column-wise and sent to the JVM through Arrow."""
+    import pandas as pd
+
+    frames = []
     for scope, (terms, sigma, v) in results.items():
-        for t in range(len(sigma)):
-            col = v[:, t]
-            rows.extend((*scope, int(i), t, float(col[i]), float(sigma[t]))
-                        for i in np.flatnonzero(col))
+        if not len(sigma):
+            continue
+        term_id, topic = np.nonzero(v[:, :len(sigma)])
+        part = {f.name: [value] * len(term_id) for f, value in zip(scope_fields, scope)}
+        part.update({"term_id": term_id.astype("int32"), "topic": topic.astype("int32"),
+                     "v": v[term_id, topic], "sigma": np.asarray(sigma)[topic]})
+        frames.append(pd.DataFrame(part))
     schema = T.StructType([*scope_fields, T.StructField("term_id", T.IntegerType()),
                            T.StructField("topic", T.IntegerType()),
                            T.StructField("v", T.DoubleType()),
                            T.StructField("sigma", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    if not frames:
+        return spark.createDataFrame([], schema)
+    from agora.operators.materialize import materialize
+
+    # Written once and read as files, rather than embedded in every task's
+    # plan as a local relation.
+    return materialize(spark.createDataFrame(pd.concat(frames, ignore_index=True), schema))
 
 
 def document_topics(weights: DataFrame, docs: DataFrame, factors: DataFrame,
@@ -330,7 +342,7 @@ def document_topics(weights: DataFrame, docs: DataFrame, factors: DataFrame,
     n_topics = sigmas.groupBy(*scope_cols).agg(F.count(F.lit(1)).alias("_k"))
     grid = (docs.select(*scope_cols, key).join(n_topics, list(scope_cols))
             if scope_cols else docs.select(key).withColumn("_k", n_topics.select("_k").scalar()))
-    topics = F.when(F.col("_k") > 0, F.sequence(F.lit(0), F.col("_k") - 1))
+    topics = F.when(F.col("_k") > 0, F.sequence(F.lit(0), (F.col("_k") - 1).cast("int")))
     grid = grid.select(*scope_cols, key, F.explode(topics).alias("topic"))
     return (grid.join(dots, [*scope_cols, key, "topic"], "left")
             .select(*scope_cols, key, F.col("topic").cast("int").alias("topic"),
