@@ -27,3 +27,11 @@ def test_keywords_independent_of_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_cluster_party_window_order(spark, sf001):
+    got = [r.political_party for r in jobs.cluster_party_window(spark, sf001).collect()]
+    nulls = [p for p in got if p is None]
+    assert got[:len(nulls)] == nulls
+    rest = got[len(nulls):]
+    assert rest == sorted(rest, key=lambda p: p.encode("utf-8"))
