@@ -27,7 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agora.llm.sizes import broadcast_if_small
 from agora.llm.tokens import encoder
+from agora.operators.materialize import materialize
 from agora.session import scratch_path
 
 CAPACITY = 1024
@@ -148,6 +150,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = by_part.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     at = place(F.col("length"), F.col("before") + F.col("number"))
+    before = broadcast_if_small(materialize(before))
     return (pieces.join(before, ["part", "length"]).withColumn("at", at)
             .select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids",
                     "at.sequence_id", "at.offset"))

@@ -34,7 +34,7 @@ from agora.session import scratch_path
 # Ids in a word and bits of each, by selector.
 LAYOUT = ((1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3),
           (30, 2), (60, 1))
-BLOCK = 1 << 17
+BLOCK = 1 << 16
 FILES = "first_part int, path string, documents long, ids long"
 
 
@@ -53,8 +53,8 @@ def encode_words(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             break
         selector[np.flatnonzero(fits)] = k
     following = (np.arange(len(values)) + np.array([c for c, _ in LAYOUT])[selector]).tolist()
-    starts, at = [], 0
-    while at < len(following):
+    starts, at, end = [], 0, len(following)
+    while at < end:
         starts.append(at)
         at = following[at]
     starts = np.array(starts, np.int64)
@@ -116,7 +116,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, doc_ids, counts, blocks, at = TaskContext.get(), [], [], [], 0
         path = f"{folder}/tokens-{task.partitionId():06d}-{task.taskAttemptId()}.s8b"
-        waiting, n_waiting, out = [], 0, None
+        waiting, out = np.zeros(0, np.uint32), None
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
@@ -127,17 +127,16 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                     out = system.open_output_stream(name)
                 doc_ids.append(part.column(0))
                 counts.append(own)
-                waiting.append(ids)
-                n_waiting += len(ids)
-                if n_waiting >= BLOCK:
+                waiting = np.append(waiting, ids)
+                while len(waiting) >= BLOCK:
                     blocks.append(at)
-                    at += out.write(pack_block(np.concatenate(waiting)))
-                    waiting, n_waiting = [], 0
+                    at += out.write(pack_block(waiting[:BLOCK]))
+                    waiting = waiting[BLOCK:]
         if out is None:
             return
-        if waiting:
+        if len(waiting):
             blocks.append(at)
-            at += out.write(pack_block(np.concatenate(waiting)))
+            at += out.write(pack_block(waiting))
         lengths = np.concatenate(counts)
         index = _table({"doc_id": pa.chunked_array(doc_ids), "length": pa.array(lengths)})
         out.write(_table({"offset": pa.array([*blocks, at], pa.int64())}) + index + np.array([at], "<u8").tobytes())

@@ -1,8 +1,8 @@
 """Token ids of many texts, with a cache of chunks already encoded.
 
 Byte-level BPE with the usual split pattern never joins a space and the
-non-space after it to what stands before.  Text cut there gives the same ids
-chunk by chunk, and most chunks of a corpus have been seen before, so each
+non-space after it to what stands before, nor a single line break between two
+words to either.  Text cut there gives the same ids chunk by chunk, and most chunks of a corpus have been seen before, so each
 Python worker keeps a bounded table of them and sends only new ones to the
 ``tokenizers`` library.
 """
@@ -11,17 +11,23 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from operator import methodcaller
 
 import numpy as np
 
-MAX_CACHED = 800_000
+MAX_CACHED = 1_000_000
 BEFORE_WORD = re.compile(r" (?=\S)")
-SPACES = methodcaller("split", " ")
 _encoders: dict[str, ChunkEncoder] = {}
 
 
+def cut(text: str) -> list[str]:
+    """Chunks of a text; each follows a space, or begins with a line break."""
+    if " \n" in text:
+        return BEFORE_WORD.split(text)
+    if "\n" in text and "\n\n" not in text and "\n " not in text and text[-1] != "\n":
+        return text.replace("\n", " \n").split(" ")
+    return text.split(" ")
+
+
 class _Codes(dict):
     """Numbers chunks in order of appearance and remembers the new ones."""
 
@@ -52,17 +58,17 @@ class ChunkEncoder:
 
     def _learn(self) -> None:
         """Encode the new chunks.  A key that begins with a space opens a
-        text; any other chunk follows a space, and gets length -1 if white
-        space comes next, as a text must not be cut there."""
+        text.  Chunks with white space where a word should begin get length
+        -1, as a text must not be cut there."""
         new, self.codes.new = self.codes.new, []
         if not new:
             return
         opening = [k for k, c in enumerate(new) if c[:1] == " "]
-        later = [k for k, c in enumerate(new) if c and not c[0].isspace()]
+        later = [k for k, c in enumerate(new) if (w := c[1:2] if c[:1] == "\n" else c[:1]) and not w.isspace()]
         lengths, starts = np.full(len(new), -1, np.int64), np.zeros(len(new), np.int64)
         parts = [self.ids]
         if later:
-            chunks = [" " + new[k] for k in later]
+            chunks = [c if (c := new[k])[0] == "\n" else " " + c for k in later]
             found = self.tokenizer.encode("".join(chunks), add_special_tokens=False)
             ends = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))
             token_ends = np.fromiter((end for _, end in found.offsets), np.int64, len(found))
@@ -77,8 +83,7 @@ class ChunkEncoder:
         self.starts, self.lengths = np.append(self.starts, starts), np.append(self.lengths, lengths)
         self.ids = np.concatenate(parts)
 
-    def _chunks(self, text: str, split: Callable[[str], list[str]]) -> np.ndarray:
-        chunks = split(text)
+    def _number(self, chunks: list[str]) -> np.ndarray:
         chunks[0] = " " + chunks[0]
         return np.fromiter(map(self.codes.__getitem__, chunks), np.int64, len(chunks))
 
@@ -87,11 +92,11 @@ class ChunkEncoder:
         A null text counts as empty."""
         if len(self.codes) > MAX_CACHED:
             self._forget()
-        codes = [self._chunks(text, SPACES) if text else np.zeros(0, np.int64) for text in texts]
+        codes = [self._number(cut(text)) if text else np.zeros(0, np.int64) for text in texts]
         self._learn()
         wide = [k for k, own in enumerate(codes) if len(own) and self.lengths[own].min() < 0]
         for k in wide:
-            codes[k] = self._chunks(texts[k], BEFORE_WORD.split)
+            codes[k] = self._number(BEFORE_WORD.split(texts[k]))
         self._learn()
         counts = np.fromiter(map(len, codes), np.int64, len(codes))
         codes = np.concatenate([np.zeros(0, np.int64), *codes])
