@@ -13,10 +13,10 @@ is frequent, so one list belongs to one slice of the hash range together with
 all shingles a set has there: linked sets differ in fewer shingles than there
 are slices and so agree on one slice at least.
 
-Members of a list are first compared with one of them.  Only where that leaves
-similar sets unconnected are these compared with the rest, block by block, by
-scanning the block's inverted lists and counting overlaps.  Pairs within a
-group are never written out, and equal sets are handled as one.
+Sets that meet in lists are then compared block by block: scanning the inverted
+lists of a block counts the overlaps of a set with all of its sets at once.  Pairs
+within a group are never written out, only links that connect something new, and
+equal sets are handled as one.
 
 Sets and shingles are known by 64-bit hashes.  A text of fewer words than a
 shingle is one shingle; a text that is null or has no words links with nothing
@@ -26,6 +26,7 @@ smallest non-null one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 from itertools import combinations
 from math import ceil, comb, exp, sqrt
@@ -153,57 +154,55 @@ def overlaps(query: np.ndarray, shingle: np.ndarray, owner: np.ndarray, n_sets:
     return np.bincount(owner[at], minlength=n_sets)
 
 
-def _compare_blocks(percent: int):
-    def run(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        edges = []
-        if len(queries) and len(targets):
-            sets = [np.frombuffer(s, np.uint64) for s in targets["shingles"]]
-            sizes = np.array([len(s) for s in sets])
-            shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            order = np.argsort(shingle, kind="stable")
-            shingle, owner = shingle[order], owner[order]
-            ids, groups = targets["id"].to_numpy(), targets["component"].to_numpy()
-            for own, data, group in zip(queries["id"], queries["shingles"], queries["component"], strict=True):
-                query = np.frombuffer(data, np.uint64)
-                shared = overlaps(query, shingle, owner, len(sets))
-                linked = np.flatnonzero((100 * shared >= percent * (len(query) + sizes - shared)) & (groups != group))
-                # One link to each component is enough.
-                edges += [(own, ids[k]) for k in linked[np.unique(groups[linked], return_index=True)[1]]]
+def links_within(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compare the sets of one block with those of another (or the same).
+
+    Of the links found only those are returned that connect sets not
+    connected yet, so there are fewer than sets.
+    """
+
+    def run(sets: pd.DataFrame) -> pd.DataFrame:
+        ids, edges = sets["id"].to_numpy(), []
+        own = [np.frombuffer(s, np.uint64) for s in sets["shingles"]]
+        sizes = np.array([len(s) for s in own])
+        target = np.flatnonzero(sets["block"] == sets["other"])
+        shingle, owner = np.concatenate([own[k] for k in target] or [own[0][:0]]), np.repeat(target, sizes[target])
+        order = np.argsort(shingle, kind="stable")
+        shingle, owner = shingle[order], owner[order]
+        joined = np.arange(len(own))
+        for k in np.flatnonzero(sets["block"] == sets["this"]):
+            shared = overlaps(own[k], shingle, owner, len(own))
+            linked = np.flatnonzero((shared > 0) & (100 * shared >= percent * (sizes[k] + sizes - shared)))
+            new, at = np.unique(joined[linked], return_index=True)
+            at = at[new != joined[k]]
+            if len(at):
+                edges += [(ids[k], ids[linked[i]]) for i in at]
+                joined[np.isin(joined, new)] = joined[k]
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def missing_links(candidates: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that are similar enough to share lists but are not
-    connected by ``links`` yet; one for each pair of set and component."""
+def find_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets that any chain of links connects.
+
+    Sets that share lists, directly or through others, form a cluster.  Small
+    clusters are put together in piles; a large one is cut into blocks, and every
+    two blocks are compared in a task of their own.
+    """
     clusters = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    joined = connected_components(links).select(F.col("node").alias("id"), "component")
-    members = materialize(clusters.join(joined, "id", "left").join(sets.select("id", "size"), "id")
-                          .select("id", "cluster", "size", F.coalesce("component", "id").alias("component")))
-    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    open_clusters = (parts.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                                  F.sum("n").alias("n"), F.sum("size").alias("size"),
-                                                  F.count("*").alias("parts"))
-                     .where("parts > 1 AND n > 2")
-                     .select("cluster", "main", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), "size"))
-    open_clusters = materialize(open_clusters)
-    small = open_clusters.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
-    # Small clusters share a pile; large ones are cut into blocks.
+    members = materialize(clusters.join(sets.select("id", "size"), "id"))
+    sizes = materialize(members.groupBy("cluster").agg(F.sum("size").alias("size")).select(
+        "cluster", "size", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    small = sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
     pile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(2 * small // BLOCK_SHINGLES + 1)))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = (members.drop("size").join(open_clusters.drop("size"), "cluster").join(sets.select("id", "shingles"), "id")
-           .select("id", "component", "main", "shingles", "blocks", F.coalesce(pile, "cluster").alias("pile"),
-                   block.cast("int").alias("block")))
-    queries = own.where("component != main").withColumn("other", every).select(
-        "pile", F.col("block").alias("row"), F.col("other").alias("column"), "id", "component", "shingles")
-    # New names for its columns, as Spark can't tell the two sides apart else.
-    targets = own.withColumn("other", every).select(
-        F.col("pile").alias("pile"), F.col("other").alias("row"), F.col("block").alias("column"),
-        *[F.col(c).alias(c) for c in ("id", "component", "shingles")])
-    keys = ("pile", "row", "column")
-    return queries.groupBy(*keys).cogroup(targets.groupBy(*keys)).applyInPandas(_compare_blocks(percent), "a long, b long")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = (members.select("id", "cluster").join(sizes.drop("size"), "cluster")
+              .select("id", F.coalesce(pile, "cluster").alias("pile"), block.alias("block"), each.alias("with"))
+              .select("id", "pile", "block", F.least("block", "with").alias("this"), F.greatest("block", "with").alias("other")))
+    return (placed.join(sets.select("id", "shingles"), "id").groupBy("pile", "this", "other")
+            .applyInPandas(links_within(percent), "a long, b long"))
 
 
 def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
@@ -246,18 +245,7 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
     map_columns(texts, keep, "id long, size long, shingles binary").write.parquet(path)
     sets = spark.read.schema("id long, size long, shingles binary").parquet(path)
 
-    def verify(a: list, b: list, left: list, right: list) -> dict:
-        held = []
-        for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(x) + len(y) - len(np.union1d(x, y))
-            held.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return {"a": [v for v, h in zip(a, held, strict=True) if h], "b": [v for v, h in zip(b, held, strict=True) if h]}
-
-    pairs = (candidates.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
-    links = materialize(map_columns(pairs.select("a", "b", "left", "right"), verify, "a long, b long"))
-    links = links.union(materialize(missing_links(candidates, links, sets, percent)))
+    links = materialize(find_links(candidates, sets, percent))
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     first = signed.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("first"))
     first = materialize(first.join(groups, "id", "left").select("id", "first", F.coalesce("component", "id").alias("component")))
