@@ -5,13 +5,12 @@ its UTF-8 bytes, read as a signed integer, taken modulo the number of
 buckets and made non-negative -- the same mapping as Spark ML's
 ``HashingTF``.  Spark SQL's ``hash`` function mixes trailing bytes
 differently, so the standard hash is computed here, in a vectorised
-pandas UDF with a per-worker cache of recently seen terms.
+pandas UDF, once for each distinct term of a batch.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,7 +57,8 @@ def bucket_of(col, num_buckets: int = 5000) -> Column:
     """Column of the hashed bucket of each term in ``col``."""
     @F.pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:
-        cached = lru_cache(maxsize=1 << 16)(term_bucket)
-        return terms.map(lambda t: cached(t, num_buckets)).astype("int32")
+        codes, distinct = pd.factorize(terms)
+        buckets = np.array([term_bucket(t, num_buckets) for t in distinct], dtype="int32")
+        return pd.Series(buckets[codes] if len(codes) else buckets)
 
     return _bucket(F.col(col) if isinstance(col, str) else col)

@@ -52,7 +52,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, train_docs: DataFrame,
     matched = (test.select(key, term_col, "weight")
                .join(s_ct.withColumnRenamed(label_col, "_class"), term_col)
                .groupBy(key, "_class")
-               .agg(F.sum(F.col("weight") * F.log(F.col("s_ct") + lam)).alias("x_log_s")))
+               .agg(F.sum(F.col("weight") * (F.log(F.col("s_ct") + lam) - F.log(F.lit(lam)))).alias("x_log_s")))
     grid = (test_docs.select(
         key, label_col,
         F.explode(F.sequence(F.lit(0), (n_classes - 1).cast("int"))).alias("_ci"))
@@ -62,7 +62,7 @@ def naive_bayes_scores(train: DataFrame, test: DataFrame, train_docs: DataFrame,
               .join(matched, [key, "_class"], "left")
               .withColumn("score", F.col("prior")
                           + F.coalesce(F.col("x_log_s"), F.lit(0.0))
-                          - F.coalesce(F.col("x_total"), F.lit(0.0)) * F.col("log_norm")))
+                          + F.coalesce(F.col("x_total"), F.lit(0.0)) * (F.log(F.lit(lam)) - F.col("log_norm"))))
     best = (scored.groupBy(key, label_col)
             .agg(F.max(F.struct(F.col("score"), (-F.col("_class")).alias("neg")))
                  .alias("_best")))

@@ -133,14 +133,3 @@ def dense_cluster_ids(assigned: DataFrame, cluster_col: str = "cluster") -> Data
     mapping = used.withColumn("_dense", (F.row_number().over(w) - 1).cast("int"))
     return (assigned.join(F.broadcast(mapping), cluster_col)
             .drop(cluster_col).withColumnRenamed("_dense", cluster_col))
-
-
-def cluster_rows(assigned: DataFrame, cluster_id: int, cluster_col: str = "cluster") -> DataFrame:
-    """The rows of one cluster (reports use one grouped aggregation over all
-    clusters instead of one filtered scan per cluster)."""
-    return assigned.where(F.col(cluster_col) == F.lit(cluster_id))
-
-
-def distinct_clusters(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
-    """The cluster ids in use."""
-    return assigned.select(cluster_col).distinct()

@@ -65,14 +65,18 @@ def term_stats(tf: DataFrame, scope_cols: Sequence[str] = ()) -> DataFrame:
             .agg(F.sum("tf").alias("total_tf"), F.count(F.lit(1)).alias("df")))
 
 
+# Slices in which the terms of a scope are ranked before they meet.
+TERM_SLICES = 32
+
+
 def vocabulary(tf: DataFrame, n_docs: DataFrame, scope_cols: Sequence[str] = (),
                max_df: float = 1.0, size: int = 1 << 18) -> DataFrame:
     """``(scope..., term_id, term, total_tf, df, n_docs, idf)``.
 
     The top-``size`` cut is a distributed top-k: for the whole corpus an
     ``ORDER BY ... LIMIT`` (per-partition top-k, then a merge of bounded
-    size); per scope a ``row_number`` filter that Spark limits per group
-    before the shuffle.
+    size); per scope the best of each of :data:`TERM_SLICES` slices of the
+    terms, then the best of those, so that no task ranks a whole scope.
     """
     stats = _with_doc_count(term_stats(tf, scope_cols), n_docs, scope_cols)
     bound = (F.lit(float(max_df)) if max_df >= 1.0
@@ -80,6 +84,10 @@ def vocabulary(tf: DataFrame, n_docs: DataFrame, scope_cols: Sequence[str] = (),
     eligible = stats.where(F.col("df") <= bound)
     order = [F.desc("total_tf"), F.asc("term")]
     if scope_cols:
+        term_slice = F.pmod(F.xxhash64("term"), F.lit(TERM_SLICES))
+        sliced = Window.partitionBy(*scope_cols, term_slice).orderBy(*order)
+        eligible = (eligible.withColumn("_rank", F.row_number().over(sliced))
+                    .where(F.col("_rank") <= size).drop("_rank"))
         w = Window.partitionBy(*scope_cols).orderBy(*order)
         ranked = (eligible.withColumn("_rank", F.row_number().over(w))
                   .where(F.col("_rank") <= size))

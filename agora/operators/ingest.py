@@ -7,9 +7,9 @@ unusable ones go, once per id, to a quarantine table with a reason.
 Nothing is trimmed, re-cased or re-normalised.
 
 The merge is an anti-join on ``(shard, speech_id)`` against the existing
-table followed by an append: a speech's shard never changes, so joining
-on it lets dynamic partition pruning restrict the existing table to the
-shards being written, and a replayed batch inserts nothing twice.
+table followed by an append: a speech's shard never changes, so only the
+partitions of the shards being written are read, and a replayed batch
+inserts nothing twice.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ def merge_new(spark: SparkSession, rows: DataFrame, path: str, keys=("shard", "s
     """Append the rows of ``rows`` whose keys are not yet in ``path``."""
     if path_exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        for column in partition_cols:
+            # One value a partition folder; few, however large the table.
+            values = [r[0] for r in rows.select(column).distinct().collect()]
+            known = known.where(F.col(column).isin([v for v in values if v is not None]))
         rows = rows.join(known, list(keys), "left_anti")
     w = rows.write.mode("append")
     if partition_cols:

@@ -11,6 +11,7 @@ the written data is kept for later aggregations.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from agora.session import checkpoint_root
@@ -53,7 +54,7 @@ def materialize_bucketed(df: DataFrame, key: str, buckets: int | None = None) ->
     path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}"
     try:
         df.write.option("path", path).bucketBy(n, key).saveAsTable(name)
-    except Exception:
+    except AnalysisException:
         # A catalog that cannot take the table (read-only database, no
         # write permission): fall back to a checkpoint, which loses only
         # the partitioning.

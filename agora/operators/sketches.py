@@ -23,11 +23,6 @@ from pyspark.sql import functions as F
 from agora.operators.materialize import materialize
 
 
-def approx_distinct_by(df: DataFrame, group_cols: Sequence[str], col: str,
-                       rsd: float = 0.05, out_col: str = "approx_distinct") -> DataFrame:
-    return df.groupBy(*group_cols).agg(F.approx_count_distinct(col, rsd).alias(out_col))
-
-
 def approx_quantiles_by(df: DataFrame, group_cols: Sequence[str], col: str,
                         probs: Sequence[float], names: Sequence[str],
                         accuracy: int = 10_000) -> DataFrame:

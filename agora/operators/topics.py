@@ -108,10 +108,15 @@ def truncated_svd(vectors: DataFrame, n_cols: int, k: int = 10,
     jrows.persist(sc._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
     try:
         svd = matrix.computeSVD(k, computeU=False, rCond=rcond)
+        v = np.asarray(svd.V.toArray(), dtype=float)
+        # The solver takes roots of eigenvalues, which turns rounding errors
+        # into small singular values; the length of A v has no such floor.
+        lengths = matrix.multiply(svd.V).computeColumnSummaryStatistics().normL2() if v.size else []
     finally:
         jrows.unpersist(False)
-    sigma = np.asarray(svd.s.toArray(), dtype=float)
-    v = np.asarray(svd.V.toArray(), dtype=float)[:, :len(sigma)]
+    sigma = np.asarray(lengths, dtype=float)
+    order = np.argsort(-sigma, kind="stable")
+    sigma, v = sigma[order], v[:, order]
     if len(sigma):
         keep = sigma >= rcond * sigma[0]
         sigma, v = sigma[keep], v[:, keep]

@@ -643,8 +643,8 @@ def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.0
     found with bounded memory per partition."""
     from agora.operators.sketches import heavy_hitters
 
-    docs = _cleaned(spark, folder, columns=())
-    return heavy_hitters(term_frequencies(docs, "kept", ["speech_id"]), support, error)
+    docs = clean_corpus(*_tables(spark, folder), min_kept=2, columns=())
+    return heavy_hitters(docs.select(F.explode("kept").alias("term"), F.lit(1).alias("tf")), support, error)
 
 
 # ---------------------------------------------------------------- exports

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Stands for null in CSV, so that an empty string stays one.
+NULL_MARK = "\\N"
+
+
 def _writer(df: DataFrame, scope_cols: Sequence[str], mode: str = "overwrite"):
     w = df.write.mode(mode)
     if scope_cols:
@@ -32,7 +36,8 @@ def write_by_scope(df: DataFrame, path: str, scope_cols: Sequence[str] = (),
         # Values are written exactly: no trimming of leading/trailing blanks.
         (w.option("header", str(header).lower())
          .option("ignoreLeadingWhiteSpace", "false")
-         .option("ignoreTrailingWhiteSpace", "false").csv(path))
+         .option("ignoreTrailingWhiteSpace", "false")
+         .option("nullValue", NULL_MARK).csv(path))
     elif fmt == "parquet":
         w.parquet(path)
     else:
@@ -54,7 +59,8 @@ def read_by_scope(spark: SparkSession, path: str, schema: T.StructType,
     if fmt == "json":
         return r.json(path)
     if fmt == "csv":
-        return r.option("header", str(header).lower()).option("multiLine", "true").csv(path)
+        return (r.option("header", str(header).lower()).option("multiLine", "true")
+                .option("nullValue", NULL_MARK).csv(path))
     return r.parquet(path)
 
 

@@ -57,14 +57,15 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
                   check: bool = True) -> DataFrame:
     """Read Parquet with a declared schema.
 
-    With ``check`` the footer schema (a metadata-only read) must list the
-    same columns with the same types; otherwise :class:`SchemaMismatch`.
+    With ``check`` the footer of every file (a metadata-only read) must list
+    the same columns with the same types; otherwise :class:`SchemaMismatch`.
     """
     if check:
-        found = spark.read.parquet(path).schema
-        if _shape(found) != _shape(schema):
-            raise SchemaMismatch(
-                f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+        for file in spark.read.parquet(path).inputFiles():
+            found = spark.read.parquet(file).schema
+            if _shape(found) != _shape(schema):
+                raise SchemaMismatch(
+                    f"{file}: expected {_shape(schema)}, found {_shape(found)}")
     return spark.read.schema(schema).parquet(path)
 
 

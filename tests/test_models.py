@@ -277,3 +277,31 @@ def test_party_topic_profile_matches_numpy(spark, sf0001):
             n, mean = got[(party, t)]
             assert n == len(members)
             assert math.isclose(mean, u[members, t].mean(), abs_tol=1e-9)
+
+
+def test_naive_bayes_with_little_smoothing_equals_spark_ml(spark):
+    """Terms that a class never held weigh ``log(smoothing)`` each."""
+    rng = np.random.default_rng(5)
+    rows = [(i, float(i % 3), [float(x) for x in rng.poisson(0.6, 6)]) for i in range(90)]
+    weights = spark.createDataFrame(
+        [(i, y, j, x) for i, y, xs in rows for j, x in enumerate(xs) if x],
+        "speech_id long, label double, term_id int, weight double")
+    docs = spark.createDataFrame([(i, y) for i, y, _ in rows], "speech_id long, label double")
+    train, held = F.col("speech_id") < 60, F.col("speech_id") >= 60
+    got = classify.naive_bayes_scores(
+        weights.where(train), weights.where(held), docs.where(train), docs.where(held),
+        docs.select("label").distinct(), spark.range(6), lam=0.1)
+    vectors = spark.createDataFrame([(i, y, Vectors.dense(xs)) for i, y, xs in rows],
+                                    ["speech_id", "label", "features"])
+    want = NaiveBayes(smoothing=0.1).fit(vectors.where(train)).transform(vectors.where(held))
+    assert ({r["speech_id"]: r["prediction"] for r in got.collect()}
+            == {r["speech_id"]: r["prediction"] for r in want.collect()})
+
+
+def test_distributed_svd_drops_directions_beyond_the_rank(spark):
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=(40, 4)) @ rng.normal(size=(4, 12))
+    vectors = spark.createDataFrame([(Vectors.dense(row),) for row in a], ["features"])
+    sigma, v = tp.truncated_svd(vectors, 12, k=10)
+    assert v.shape == (12, 4)
+    assert np.allclose(sigma, np.linalg.svd(a)[1][:4])
