@@ -33,7 +33,7 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -190,7 +190,11 @@ def find_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     clusters are put together in piles; a large one is cut into blocks, and every
     two blocks are compared in a task of their own.
     """
-    clusters = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    # A set meets others under many leads.  Tying it and them to the smallest
+    # connects the same sets with far fewer edges.
+    tied = candidates.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    edges = tied.select("a", F.col("least").alias("b")).union(tied.select("b", "least")).distinct()
+    clusters = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     members = materialize(clusters.join(sets.select("id", "size"), "id"))
     sizes = materialize(members.groupBy("cluster").agg(F.sum("size").alias("size")).select(
         "cluster", "size", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
@@ -201,7 +205,8 @@ def find_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
     placed = (members.select("id", "cluster").join(sizes.drop("size"), "cluster")
               .select("id", F.coalesce(pile, "cluster").alias("pile"), block.alias("block"), each.alias("with"))
               .select("id", "pile", "block", F.least("block", "with").alias("this"), F.greatest("block", "with").alias("other")))
-    return (placed.join(sets.select("id", "shingles"), "id").groupBy("pile", "this", "other")
+    placed = broadcast_if_small(materialize(placed))
+    return (sets.select("id", "shingles").join(placed, "id").groupBy("pile", "this", "other")
             .applyInPandas(links_within(percent), "a long, b long"))
 
 
@@ -229,7 +234,10 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
     listed = map_columns(documents.select("text"), file, "id long, key long")
     shared = (listed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
               .where("lead < last").select("key", "lead"))
-    candidates = materialize(listed.join(broadcast_if_small(materialize(shared), MAX_SHARED_KEYS), "key").where("id != lead")
+    path = scratch_path(spark, "shared-keys")
+    shared.write.parquet(path)
+    shared = broadcast_if_small(spark.read.schema("key long, lead long").parquet(path), MAX_SHARED_KEYS)
+    candidates = materialize(listed.join(shared, "key").where("id != lead")
                              .select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
     nodes = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
     chosen = materialize(signed.join(broadcast_if_small(materialize(nodes)), "id", "left_semi")
