@@ -33,7 +33,7 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -154,60 +154,108 @@ def overlaps(query: np.ndarray, shingle: np.ndarray, owner: np.ndarray, n_sets:
     return np.bincount(owner[at], minlength=n_sets)
 
 
-def links_within(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def linked(shared: np.ndarray | int, a: int, b: np.ndarray | int, percent: int) -> np.ndarray | bool:
+    """Whether sets of sizes ``a`` and ``b`` with so many shared shingles link."""
+    return (shared > 0) & (100 * shared >= percent * (a + b - shared))
+
+
+def links_within(percent: int, size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Compare the sets of one block with those of another (or the same).
 
     Of the links found only those are returned that connect sets not
-    connected yet, so there are fewer than sets.
+    connected yet, so there are fewer than sets.  For the same reason a set that
+    belongs to the largest group so far is looked up only among sets outside it.
     """
 
     def run(sets: pd.DataFrame) -> pd.DataFrame:
         ids, edges = sets["id"].to_numpy(), []
-        own = [np.frombuffer(s, np.uint64) for s in sets["shingles"]]
+        own = [shingles(text, size) for text in sets["text"]]
         sizes = np.array([len(s) for s in own])
         target = np.flatnonzero(sets["block"] == sets["other"])
         shingle, owner = np.concatenate([own[k] for k in target] or [own[0][:0]]), np.repeat(target, sizes[target])
         order = np.argsort(shingle, kind="stable")
         shingle, owner = shingle[order], owner[order]
         joined = np.arange(len(own))
+        # The largest group, how many sets the lists of the others leave out, and one set of it.
+        group, left_out, member, others = -1, 1, -1, (shingle, owner)
+
+        def join(k: int, found: np.ndarray) -> None:
+            nonlocal group
+            new, at = np.unique(joined[found], return_index=True)
+            edges.extend((ids[k], ids[found[i]]) for i in at[new != joined[k]])
+            if group in new:
+                group = joined[k]
+            joined[np.isin(joined, new)] = joined[k]
+
         for k in np.flatnonzero(sets["block"] == sets["this"]):
-            shared = overlaps(own[k], shingle, owner, len(own))
-            linked = np.flatnonzero((shared > 0) & (100 * shared >= percent * (sizes[k] + sizes - shared)))
-            new, at = np.unique(joined[linked], return_index=True)
-            at = at[new != joined[k]]
-            if len(at):
-                edges += [(ids[k], ids[linked[i]]) for i in at]
-                joined[np.isin(joined, new)] = joined[k]
+            if member >= 0 and joined[k] != group:
+                shared = np.isin(own[k], own[member], assume_unique=True).sum()
+                if linked(shared, sizes[k], sizes[member], percent):
+                    join(k, np.array([member]))
+            lists = others if joined[k] == group else (shingle, owner)
+            found = np.flatnonzero(linked(overlaps(own[k], *lists, len(own)), sizes[k], sizes, percent))
+            if len(found):
+                join(k, found)
+                inside = joined[target] == joined[k]
+                if inside.sum() > 2 * left_out:
+                    group, left_out, member = joined[k], inside.sum(), k
+                    outside = joined[owner] != group
+                    others = shingle[outside], owner[outside]
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def find_links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def blocks_of(size: Column) -> Column:
+    """Into how many blocks a group of so many shingles is cut."""
+    return F.ceil(size / BLOCK_SHINGLES).cast("int")
+
+
+def copies(members: DataFrame, group: str) -> DataFrame:
+    """``(cluster, copied)``: shingles copied if each ``group`` is compared whole."""
+    sizes = members.groupBy("cluster", F.col(group).alias("group")).agg(F.sum("size").alias("size"))
+    return sizes.groupBy("cluster").agg(F.sum(F.col("size") * blocks_of(F.col("size"))).alias("copied"))
+
+
+def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """Links ``(a, b)`` that connect all sets that any chain of links connects.
 
-    Sets that share lists, directly or through others, form a cluster.  Small
-    clusters are put together in piles; a large one is cut into blocks, and every
-    two blocks are compared in a task of their own.
+    ``sets`` has ``id``, ``size`` and the ``text_hash`` of one text in ``texts``.
+    Texts travel, as they compress and shingles do not.
+
+    Sets that share lists, directly or through others, form a cluster; those whose
+    lists have one lead form a star.  Comparing either whole misses no pair.  A
+    cluster is taken apart into its stars where that copies fewer shingles.  Small
+    groups are put together in piles; a large one is cut into blocks, and every two
+    blocks are compared in a task of their own.
     """
     # A set meets others under many leads.  Tying it and them to the smallest
     # connects the same sets with far fewer edges.
     tied = candidates.withColumn("least", F.min("b").over(Window.partitionBy("a")))
     edges = tied.select("a", F.col("least").alias("b")).union(tied.select("b", "least")).distinct()
     clusters = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    members = materialize(clusters.join(sets.select("id", "size"), "id"))
-    sizes = materialize(members.groupBy("cluster").agg(F.sum("size").alias("size")).select(
-        "cluster", "size", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    members = materialize(clusters.join(sets, "id"))
+    stars = candidates.select(F.col("a").alias("id"), F.col("b").alias("star")).union(candidates.select("b", "b")).distinct()
+    stars = materialize(members.join(stars, "id"))
+    apart = materialize(copies(stars, "star").join(copies(members, "cluster").withColumnRenamed("copied", "whole"), "cluster")
+                        .where("copied < whole").select("cluster"))
+    columns = ("id", "text_hash", "size")
+    grouped = materialize(members.join(apart, "cluster", "left_anti").select(*columns, F.col("cluster").alias("group"))
+                          .union(stars.join(apart, "cluster", "left_semi").select(*columns, "star")))
+    sizes = materialize(grouped.groupBy("group").agg(F.sum("size").alias("size"))
+                        .select("group", "size", blocks_of(F.col("size")).alias("blocks")))
     small = sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
-    pile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(2 * small // BLOCK_SHINGLES + 1)))
+    pile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(2 * small // BLOCK_SHINGLES + 1)))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (members.select("id", "cluster").join(sizes.drop("size"), "cluster")
-              .select("id", F.coalesce(pile, "cluster").alias("pile"), block.alias("block"), each.alias("with"))
-              .select("id", "pile", "block", F.least("block", "with").alias("this"), F.greatest("block", "with").alias("other")))
+    placed = (grouped.select("id", "text_hash", "group").join(sizes.drop("size"), "group")
+              .select("id", "text_hash", F.coalesce(pile, "group").alias("pile"), block.alias("block"), each.alias("with"))
+              .select("id", "text_hash", "pile", "block", F.least("block", "with").alias("this"),
+                      F.greatest("block", "with").alias("other"))
+              .distinct())
     placed = broadcast_if_small(materialize(placed))
-    return (sets.select("id", "shingles").join(placed, "id").groupBy("pile", "this", "other")
-            .applyInPandas(links_within(percent), "a long, b long"))
+    return (texts.join(placed, "text_hash").select("id", "text", "pile", "block", "this", "other")
+            .groupBy("pile", "this", "other").applyInPandas(links_within(percent, size), "a long, b long"))
 
 
 def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
@@ -240,20 +288,16 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
     candidates = materialize(listed.join(shared, "key").where("id != lead")
                              .select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
     nodes = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
+    row = F.min(F.struct("doc_id", "text_hash", F.col("n_shingles").alias("size"))).alias("row")
     chosen = materialize(signed.join(broadcast_if_small(materialize(nodes)), "id", "left_semi")
-                         .groupBy("id").agg(F.min("text_hash").alias("text_hash")).select("text_hash"))
-    texts = (documents.select("text", F.xxhash64("text").alias("text_hash"))
-             .join(broadcast_if_small(chosen), "text_hash", "left_semi").groupBy("text_hash").agg(F.any_value("text")).drop("text_hash"))
-
-    def keep(texts: list) -> dict:
-        own = [shingles(t, size) for t in texts]
-        return {"id": [set_id(s) for s in own], "size": [len(s) for s in own], "shingles": [s.tobytes() for s in own]}
-
-    path = scratch_path(spark, "shingle-sets")
-    map_columns(texts, keep, "id long, size long, shingles binary").write.parquet(path)
-    sets = spark.read.schema("id long, size long, shingles binary").parquet(path)
-
-    links = materialize(find_links(candidates, sets, percent))
+                         .groupBy("id").agg(row).select("id", "row.*"))
+    # One row for each set, so that copies stay where they are; rows repeated whole are merged.
+    wanted = broadcast_if_small(chosen.select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")))
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
+    texts = (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+             .join(wanted, same, "left_semi").groupBy("text_hash").agg(F.any_value("text").alias("text")))
+
+    links = materialize(find_links(candidates, chosen.select("id", "size", "text_hash"), texts, percent, size))
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     first = signed.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("first"))
     first = materialize(first.join(groups, "id", "left").select("id", "first", F.coalesce("component", "id").alias("component")))

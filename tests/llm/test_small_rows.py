@@ -36,7 +36,9 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
 
 
-def test_similarity_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block", [jaccard.BLOCK_SHINGLES, 150])
+def test_similarity_equals_comparing_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
     draw, texts = random.Random(4), [None, "", " \n", "One", "one", "a b", "a b c", "A B C"]
     for n in (8, 11, 12, 20, 45, 90, 300):
         base = prose(n, n).split()
