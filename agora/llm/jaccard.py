@@ -236,7 +236,8 @@ def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent
     clusters = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     members = materialize(clusters.join(sets, "id"))
     stars = candidates.select(F.col("a").alias("id"), F.col("b").alias("star")).union(candidates.select("b", "b")).distinct()
-    stars = materialize(members.join(stars, "id"))
+    large = members.groupBy("cluster").agg(F.sum("size").alias("whole")).where(F.col("whole") > BLOCK_SHINGLES)
+    stars = materialize(members.join(large.select("cluster"), "cluster", "left_semi").join(stars, "id"))
     apart = materialize(copies(stars, "star").join(copies(members, "cluster").withColumnRenamed("copied", "whole"), "cluster")
                         .where("copied < whole").select("cluster"))
     columns = ("id", "text_hash", "size")
