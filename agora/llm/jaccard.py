@@ -33,7 +33,7 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -162,13 +162,13 @@ def linked(shared: np.ndarray | int, a: int, b: np.ndarray | int, percent: int)
 def links_within(percent: int, size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Compare the sets of one block with those of another (or the same).
 
-    Of the links found only those are returned that connect sets not
-    connected yet, so there are fewer than sets.  For the same reason a set that
+    Sets that links connect are returned as links to the smallest of them, so there
+    are fewer links than sets.  As only what is connected counts, a set that
     belongs to the largest group so far is looked up only among sets outside it.
     """
 
     def run(sets: pd.DataFrame) -> pd.DataFrame:
-        ids, edges = sets["id"].to_numpy(), []
+        ids = sets["id"].to_numpy()
         own = [shingles(text, size) for text in sets["text"]]
         sizes = np.array([len(s) for s in own])
         target = np.flatnonzero(sets["block"] == sets["other"])
@@ -181,8 +181,7 @@ def links_within(percent: int, size: int) -> Callable[[pd.DataFrame], pd.DataFra
 
         def join(k: int, found: np.ndarray) -> None:
             nonlocal group
-            new, at = np.unique(joined[found], return_index=True)
-            edges.extend((ids[k], ids[found[i]]) for i in at[new != joined[k]])
+            new = np.unique(joined[found])
             if group in new:
                 group = joined[k]
             joined[np.isin(joined, new)] = joined[k]
@@ -201,7 +200,10 @@ def links_within(percent: int, size: int) -> Callable[[pd.DataFrame], pd.DataFra
                     group, left_out, member = joined[k], inside.sum(), k
                     outside = joined[owner] != group
                     others = shingle[outside], owner[outside]
-        return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+        least = ids.copy()
+        np.minimum.at(least, joined, ids)
+        least = least[joined]
+        return pd.DataFrame({"a": ids[least != ids], "b": least[least != ids]})
 
     return run
 
@@ -211,45 +213,38 @@ def blocks_of(size: Column) -> Column:
     return F.ceil(size / BLOCK_SHINGLES).cast("int")
 
 
-def copies(members: DataFrame, group: str) -> DataFrame:
-    """``(cluster, copied)``: shingles copied if each ``group`` is compared whole."""
-    sizes = members.groupBy("cluster", F.col(group).alias("group")).agg(F.sum("size").alias("size"))
-    return sizes.groupBy("cluster").agg(F.sum(F.col("size") * blocks_of(F.col("size"))).alias("copied"))
-
-
 def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """Links ``(a, b)`` that connect all sets that any chain of links connects.
 
     ``sets`` has ``id``, ``size`` and the ``text_hash`` of one text in ``texts``.
     Texts travel, as they compress and shingles do not.
 
-    Sets that share lists, directly or through others, form a cluster; those whose
-    lists have one lead form a star.  Comparing either whole misses no pair.  A
-    cluster is taken apart into its stars where that copies fewer shingles.  Small
-    groups are put together in piles; a large one is cut into blocks, and every two
-    blocks are compared in a task of their own.
+    Sets whose lists have one lead form a star, and comparing each star whole misses
+    no pair.  A set is in many stars, though, mostly with the same others; so the stars
+    whose leads have the same smallest lead themselves are compared as one cluster,
+    unless that copies more shingles.  Small groups are put together in piles; a
+    large one is cut into blocks, and every two blocks are compared in a task of
+    their own.
     """
-    # A set meets others under many leads.  Tying it and them to the smallest
-    # connects the same sets with far fewer edges.
-    tied = candidates.withColumn("least", F.min("b").over(Window.partitionBy("a")))
-    edges = tied.select("a", F.col("least").alias("b")).union(tied.select("b", "least")).distinct()
-    clusters = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    members = materialize(clusters.join(sets, "id"))
-    stars = candidates.select(F.col("a").alias("id"), F.col("b").alias("star")).union(candidates.select("b", "b")).distinct()
-    large = members.groupBy("cluster").agg(F.sum("size").alias("whole")).where(F.col("whole") > BLOCK_SHINGLES)
-    stars = materialize(members.join(large.select("cluster"), "cluster", "left_semi").join(stars, "id"))
-    apart = materialize(copies(stars, "star").join(copies(members, "cluster").withColumnRenamed("copied", "whole"), "cluster")
-                        .where("copied < whole").select("cluster"))
-    columns = ("id", "text_hash", "size")
-    grouped = materialize(members.join(apart, "cluster", "left_anti").select(*columns, F.col("cluster").alias("group"))
-                          .union(stars.join(apart, "cluster", "left_semi").select(*columns, "star")))
-    sizes = materialize(grouped.groupBy("group").agg(F.sum("size").alias("size"))
-                        .select("group", "size", blocks_of(F.col("size")).alias("blocks")))
+    leads = candidates.select(F.col("a").alias("id"), F.col("b").alias("star")).union(candidates.select("b", "b"))
+    clusters = broadcast_if_small(materialize(leads.groupBy(F.col("id").alias("star")).agg(F.min("star").alias("cluster"))))
+    members = materialize(leads.distinct().join(clusters, "star").join(broadcast_if_small(sets), "id")
+                          .select("id", "text_hash", "size", "star", "cluster"))
+    copied = F.sum(F.col("size") * blocks_of(F.col("size")))
+    stars = members.groupBy("cluster", "star").agg(F.sum("size").alias("size")).groupBy("cluster").agg(copied.alias("copied"))
+    whole = members.select("cluster", "id", "size").distinct().groupBy("cluster").agg(F.sum("size").alias("size"))
+    apart = materialize(whole.where(F.col("size") > BLOCK_SHINGLES).join(stars, "cluster")
+                        .where(F.col("copied") < F.col("size") * blocks_of(F.col("size"))).select("cluster", F.lit(True).alias("apart")))
+    group = F.xxhash64("cluster", F.when(F.col("apart"), F.col("star")))
+    grouped = materialize(members.join(broadcast_if_small(apart), "cluster", "left")
+                          .select("id", "text_hash", "size", group.alias("group")).distinct())
+    sizes = materialize(grouped.groupBy("group").agg(F.sum("size").alias("size")).withColumn("blocks", blocks_of(F.col("size"))))
     small = sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
+    large = broadcast_if_small(sizes.where("blocks > 1").select("group", "blocks"))
     pile = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(2 * small // BLOCK_SHINGLES + 1)))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (grouped.select("id", "text_hash", "group").join(sizes.drop("size"), "group")
+    placed = (grouped.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .select("id", "text_hash", F.coalesce(pile, "group").alias("pile"), block.alias("block"), each.alias("with"))
               .select("id", "text_hash", "pile", "block", F.least("block", "with").alias("this"),
                       F.greatest("block", "with").alias("other"))
@@ -298,7 +293,7 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
     texts = (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
              .join(wanted, same, "left_semi").groupBy("text_hash").agg(F.any_value("text").alias("text")))
 
-    links = materialize(find_links(candidates, chosen.select("id", "size", "text_hash"), texts, percent, size))
+    links = find_links(candidates, chosen.select("id", "size", "text_hash"), texts, percent, size)
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     first = signed.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("first"))
     first = materialize(first.join(groups, "id", "left").select("id", "first", F.coalesce("component", "id").alias("component")))
