@@ -126,7 +126,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = PERCENT, mi
     drawn_by = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     uniform = (F.conv(F.substring(F.sha2(drawn_by.cast("binary"), 256), 1, 8), 16, 10).cast("double") + 0.5) / 2.0 ** 32
     score = F.col("weight") + F.floor(-SCALE * F.log(-F.log(uniform)))
-    scored = weigh_documents(documents, target, buckets).withColumn("score", score).withColumn("eligible", F.col("n_words") >= min_words)
+    weighed = materialize(weigh_documents(documents, target, buckets))  # a sort reads its input twice
+    scored = weighed.withColumn("score", score).withColumn("eligible", F.col("n_words") >= min_words)
     ordered = materialize(scored.orderBy(F.desc("eligible"), F.desc("score"), "doc_id").withColumn("at", F.monotonically_increasing_id()))
     part = F.shiftright("at", 33)
     sizes = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.count_if("eligible").alias("eligible")).orderBy("part").collect()
