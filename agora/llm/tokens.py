@@ -4,7 +4,8 @@ Byte-level BPE with the usual split pattern never joins a space and the
 non-space after it to what stands before, nor a single line break between two
 words to either.  Text cut there gives the same ids chunk by chunk, and most chunks of a corpus have been seen before, so each
 Python worker keeps a bounded table of them and sends only new ones to the
-``tokenizers`` library.
+``tokenizers`` library.  A text that holds a special token's string is encoded whole, as the library
+reads such a string as that token.
 """
 
 from __future__ import annotations
@@ -48,7 +49,11 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level vocabulary writes each byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -69,13 +74,12 @@ class ChunkEncoder:
         parts = [self.ids]
         if later:
             chunks = [c if (c := new[k])[0] == "\n" else " " + c for k in later]
-            found = self.tokenizer.encode("".join(chunks), add_special_tokens=False)
-            ends = np.cumsum(np.fromiter(map(len, chunks), np.int64, len(chunks)))
-            token_ends = np.fromiter((end for _, end in found.offsets), np.int64, len(found))
-            lengths[later] = np.bincount(np.searchsorted(ends, token_ends), minlength=len(later))
-            parts.append(np.array(found.ids, np.uint32))
+            found = np.array(self.tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.cumsum(np.fromiter((len(c.encode()) for c in chunks), np.int64, len(chunks)))
+            lengths[later] = np.bincount(np.searchsorted(ends, np.cumsum(self.widths[found])), minlength=len(later))
+            parts.append(found)
         texts = [new[k][1:] for k in opening]
-        for k, found in zip(opening, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        for k, found in zip(opening, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             lengths[k] = len(found)
             parts.append(np.array(found.ids, np.uint32))
         order = np.array(later + opening, np.int64)
@@ -92,7 +96,8 @@ class ChunkEncoder:
         A null text counts as empty."""
         if len(self.codes) > MAX_CACHED:
             self._forget()
-        codes = [self._number(cut(text)) if text else np.zeros(0, np.int64) for text in texts]
+        codes = [self._number([text] if any(s in text for s in self.special) else cut(text)) if text else np.zeros(0, np.int64)
+                 for text in texts]
         self._learn()
         wide = [k for k, own in enumerate(codes) if len(own) and self.lengths[own].min() < 0]
         for k in wide:

@@ -3,6 +3,7 @@
 All texts, labels, pages and chat turns here are made up for the tests.
 """
 
+import os
 import random
 import re
 import zlib
@@ -10,9 +11,10 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from agora.llm import (chat, contamination, html, html_blocks, jaccard, licenses, packing, quality, repetition,
-                       token_files, tokens, toxicity)
+                       token_files, toxicity)
 
 DOCUMENTS = "doc_id long, text string, score double, id string"
 
@@ -29,8 +31,6 @@ def prose(seed, n=60):
 
 @pytest.fixture
 def tokenizer_path():
-    import os
-
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no tokenizer files")
     return os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
@@ -116,7 +116,8 @@ def test_token_ids_round_trip(spark, tokenizer_path, tmp_path):
     draw = random.Random(2)
     parts = [" ", "  ", "\n", "\n\n", "\t", "a", "the", "'s", "é", "🙂", ".", "<|endoftext|>", "\u3000", "1"]
     texts = [None, "", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 15))) for _ in range(300)), prose(1, 3000)]
-    library = tokens.ChunkEncoder(tokenizer_path).tokenizer
+    texts += ["a  <|endoftext|>", "<|endoftext|><|endoftext|> \n b  c", "<|endoftext| >"]
+    library = Tokenizer.from_file(tokenizer_path)
     want = [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
     files = token_files.write_token_files(documents(spark, texts), str(tmp_path), tokenizer_path)
     rows = sorted(token_files.read_token_files(spark, files).collect())
