@@ -26,6 +26,7 @@ from agora.operators.keywords import group_term_weights as fit_group_weights
 from agora.operators.materialize import materialize, materialize_bucketed, materialize_for_fit
 from agora.operators.sampling import sample_by_scope, sample_rows, split_label
 from agora.session import scratch_path
+from agora.sources.runs import results_path
 from agora.sources.tables import read_parties, read_speeches, read_stop_words
 
 KEYS = ("shard", "member_name", "political_party")
@@ -402,55 +403,66 @@ def topics(spark: SparkSession, folder: str, scope: tuple = (), out: str | None
            resume: bool = False, k: int = 10, n_terms: int = 8) -> DataFrame:
     """Latent topics per scope: ``(scope..., topic, rank, term, weight, sigma)``.
 
-    With ``out`` each scope's topics are written as JSON lines to its own
-    folder as soon as that scope is factorised (a rerun replaces the folder);
-    with ``resume`` scopes already written are skipped, so a restarted job
-    continues where it stopped.  The result is then read back from ``out``.
+    With ``out`` each scope's topics are written there as JSON lines as soon as
+    that scope is factorised, and read back at the end.  A run that was stopped
+    is continued without its finished scopes; a finished one is replaced, or
+    with ``resume`` kept as long as the tables are unchanged
+    (:mod:`agora.sources.runs`).
     """
     from agora.operators import topics as tp
     from agora.sources import sinks
+    from agora.sources.runs import input_fingerprint, open_run
     from agora.sources.tables import SPEECHES_SCHEMA
 
     scope = tuple(scope)
     fields = _scope_fields(SPEECHES_SCHEMA, scope)
+    run = None
+    if out is not None:
+        settings = f"topics {scope} {k} {n_terms} {TOPIC_VOCAB}"
+        run = open_run(spark, out, input_fingerprint(_tables(spark, folder), settings), keep_finished=resume)
+    if run is None or "finished" not in run.marks():
+        docs, _, vocab = _topic_inputs(spark, folder, scope)
+        scopes = tp.scope_values(docs, scope)
+        if run is not None:
+            scopes = run.unfinished(scopes)
+
+        def write(pairs):
+            if run is None:
+                return
+            rows = [row for scope_value, result in pairs
+                    for row in tp.topic_rows(scope_value, result, n_terms)]
+            frame = spark.createDataFrame(rows, T.StructType([*fields, *tp.TOPIC_FIELDS]))
+            sinks.write_by_scope(frame.coalesce(1), run.data, scope, "json")
+            for scope_value, _ in pairs:
+                run.scope_done(scope_value)
+
+        results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k, scopes=scopes,
+                                      on_done=write)
+        if run is None:
+            return tp.topics_frame(spark, results, fields, n_terms)
+        run.finish()
     schema = T.StructType([*tp.TOPIC_FIELDS, *fields])
-    docs, _, vocab = _topic_inputs(spark, folder, scope)
-    scopes = tp.scope_values(docs, scope)
-    if out is not None and resume:
-        done = sinks.completed_scopes(spark, out, schema, scope)
-        scopes = [s for s in scopes if s not in done]
-    def write(pairs):
-        if out is None:
-            return
-        rows = [row for scope_value, result in pairs
-                for row in tp.topic_rows(scope_value, result, n_terms)]
-        frame = spark.createDataFrame(rows, T.StructType([*fields, *tp.TOPIC_FIELDS]))
-        sinks.write_by_scope(frame.coalesce(1), out, scope, "json")
-
-    results = tp.factorise_scopes(spark, docs, vocab, scope, "kept", k, scopes=scopes,
-                                  on_done=write)
-    if out is None:
-        return tp.topics_frame(spark, results, fields, n_terms)
-    back = sinks.read_by_scope(spark, out, schema, "json")
+    if not sinks.path_exists(spark, run.data):  # no scope, so nothing was written
+        return spark.createDataFrame([], schema).select(*scope, *[f.name for f in tp.TOPIC_FIELDS])
+    back = sinks.read_by_scope(spark, run.data, schema, "json")
     return back.select(*scope, *[f.name for f in tp.TOPIC_FIELDS])
 
 
-def shard_topics(spark: SparkSession, folder: str) -> DataFrame:
+def shard_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten topics of eight terms per shard, written as JSON per shard."""
-    return topics(spark, folder, ("shard",), out=scratch_path(spark, "shard_topics"),
-                  resume=True)
+    return topics(spark, folder, ("shard",), out=out or results_path(spark, "shard_topics", folder))
 
 
-def corpus_topics(spark: SparkSession, folder: str) -> DataFrame:
+def corpus_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten topics of eight terms over the whole corpus, written as JSON."""
-    return topics(spark, folder, (), out=scratch_path(spark, "corpus_topics"))
+    return topics(spark, folder, (), out=out or results_path(spark, "corpus_topics", folder))
 
 
-def period_topics(spark: SparkSession, folder: str) -> DataFrame:
+def period_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten topics of eight terms per parliamentary period, one JSON folder
     per period."""
     return topics(spark, folder, ("parliamentary_period",),
-                  out=scratch_path(spark, "period_topics"), resume=True)
+                  out=out or results_path(spark, "period_topics", folder))
 
 
 def shard_singular_values(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -651,28 +663,32 @@ def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.0
 
 def keyword_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each shard's (speaker, party) keywords as CSV with a header, one
-    folder per shard, keywords joined by commas; a rerun replaces a
-    shard's folder.  Returns the exported rows, read back."""
+    folder per shard, keywords joined by commas; a rerun replaces them.
+    Returns the exported rows, read back."""
     from agora.sources import sinks
+    from agora.sources.runs import input_fingerprint, open_run
 
-    out = out or scratch_path(spark, "keyword_export")
+    settings = f"keywords {KEYWORD_VOCAB} {KEYWORD_THRESHOLD}"
+    run = open_run(spark, out or results_path(spark, "keyword_export", folder),
+                   input_fingerprint(_tables(spark, folder), settings))
     kw = shard_keywords(spark, folder).withColumn("keywords", join_tokens("keywords", ","))
-    sinks.write_by_scope(kw, out, ("shard",), "csv")
+    sinks.write_by_scope(kw, run.data, ("shard",), "csv")
+    run.finish()
     schema = T.StructType([T.StructField("member_name", T.StringType()),
                            T.StructField("political_party", T.StringType()),
                            T.StructField("keywords", T.StringType()),
                            T.StructField("shard", T.IntegerType())])
-    back = sinks.read_by_scope(spark, out, schema, "csv")
+    back = sinks.read_by_scope(spark, run.data, schema, "csv")
     return back.select("shard", "member_name", "political_party", "keywords")
 
 
 def ingest_speeches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load delivered records (declared schema), quarantine rows without
     tokens, drop re-deliveries and merge the rest into a clean table
-    partitioned by shard.  Returns the clean table."""
+    partitioned by shard, the same one at every run.  Returns the clean table."""
     from agora.operators.ingest import ingest_batch
 
-    out = out or scratch_path(spark, "ingest_speeches")
+    out = out or results_path(spark, "ingest_speeches", folder)
     clean_path, _ = ingest_batch(spark, read_speeches(spark, folder), out)
     from agora.sources.tables import SPEECHES_SCHEMA
     return spark.read.schema(SPEECHES_SCHEMA).parquet(clean_path).select(
