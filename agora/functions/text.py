@@ -10,6 +10,10 @@ array becomes ``[""]``.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +50,29 @@ def remove_stopwords(tokens, stop_words: list[str]) -> Column:
 def join_tokens(tokens, sep: str = ",") -> Column:
     """Render an array of terms as one separated string."""
     return F.concat_ws(sep, _col(tokens))
+
+
+MARKS = regex.compile(r"\p{M}+")
+WORD = regex.compile(r"[\p{L}\p{Nd}]+")
+
+
+def words_in(text: str | None) -> list[str]:
+    """The words of a raw text in order: runs of letters and decimal digits, without
+    accents, in lower case and composed form.  A null text has none."""
+    bare = MARKS.sub("", unicodedata.normalize("NFD", text or ""))
+    return [unicodedata.normalize("NFC", word.lower()) for word in WORD.findall(bare)]
+
+
+def text_words(text) -> Column:
+    """:func:`words_in` of a column.  Spark SQL has no Unicode normalisation, so
+    this runs in Python, a batch of texts at a time."""
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return pd.Series([words_in(text) for text in texts], dtype=object)
+
+    return split(_col(text))
+
+
+def fold_name(name) -> Column:
+    """A name without outer blanks, in lower case; null if nothing is left."""
+    return F.nullif(F.lower(F.trim(_col(name))), F.lit(""))
