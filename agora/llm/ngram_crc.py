@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 
@@ -64,6 +65,13 @@ class _Numbers(dict):
         return number
 
 
+def number_words(texts: list[str | None], numbers: _Numbers) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the numbers of all words in a row."""
+    split = [words_of(text) for text in texts]
+    counts = np.fromiter(map(len, split), np.int64, len(split))
+    return counts, np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+
+
 class NgramHasher:
     """Hashes texts with the help of a head vocabulary."""
 
@@ -100,9 +108,7 @@ class NgramHasher:
         ``(text number, CRC)`` of all of them."""
         if len(self.numbers) > MAX_WORDS:
             self._restart()
-        split = [words_of(text) for text in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        numbers = np.fromiter((self.numbers[w] for words in split for w in words), np.int64, int(counts.sum()))
+        counts, numbers = number_words(texts, self.numbers)
         self._learn()
         text = np.repeat(np.arange(len(texts)), counts)
         found = [(text, states := self.states[numbers])]
@@ -121,15 +127,21 @@ class NgramHasher:
         return counts, found
 
 
-def count_frequent(texts: list[str | None], words: Counter, pairs: Counter, most: int) -> None:
-    """Add the words and pairs of ``texts`` to two counters and, where one outgrows
-    ``most``, halve its counts and drop what is left with none."""
-    for text in texts:
-        found = words_of(text)
-        words.update(found)
-        pairs.update(zip(found, found[1:], strict=False))
-    for counter in (words, pairs):
-        while len(counter) > most:
-            kept = {key: n // 2 for key, n in counter.items() if n > 1}
-            counter.clear()
-            counter.update(kept)
+class FrequentTerms:
+    """Counts the words of texts, and the pairs of neighbouring words that a block of texts repeats."""
+
+    def __init__(self) -> None:
+        self.numbers, self.counts, self.pairs = _Numbers(), np.zeros(0, np.int64), Counter()
+
+    def add(self, texts: list[str | None]) -> None:
+        sizes, numbers = number_words(texts, self.numbers)
+        self.counts = np.pad(self.counts, (0, len(self.numbers) - len(self.counts))) + np.bincount(numbers, minlength=len(self.numbers))
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        pairs, n = np.unique((numbers[:-1] << 32 | numbers[1:])[text[1:] == text[:-1]], return_counts=True)
+        self.pairs.update(dict(zip(pairs[n > 1].tolist(), n[n > 1].tolist(), strict=True)))
+
+    def most_frequent(self, share: float) -> list[tuple[bytes, bytes, int]]:
+        """``(word, b"" or the next word, count)`` of all with that share of the words."""
+        words, least = list(self.numbers), max(2, share * self.counts.sum())
+        return ([(words[k], b"", int(self.counts[k])) for k in np.flatnonzero(self.counts >= least)]
+                + [(words[pair >> 32], words[pair & 0xFFFFFFFF], n) for pair, n in self.pairs.items() if n >= least])

@@ -16,7 +16,6 @@ id.  Repeated rows are counted, scored and drawn one by one.  A null id is hashe
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm.arrow import map_columns
-from agora.llm.ngram_crc import Head, NgramHasher, count_frequent
+from agora.llm.ngram_crc import MAX_WORDS, FrequentTerms, Head, NgramHasher
 from agora.operators.materialize import materialize
 
 BUCKETS = 10_000
@@ -43,16 +42,20 @@ _hashers: dict[int, tuple[Head, NgramHasher]] = {}
 def frequent_terms(texts: DataFrame) -> Head:
     """The most frequent words and pairs of neighbouring words of the column ``text``."""
 
+    def pack(terms: FrequentTerms) -> pa.RecordBatch:
+        found = terms.most_frequent(MIN_SHARE)
+        return pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], kind) for k, kind in enumerate((pa.binary(), pa.binary(), pa.int64()))],
+                                          names=["first", "second", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, total = Counter(), Counter(), 0
+        terms = FrequentTerms()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                count_frequent(batch.column(0).slice(at, 512).to_pylist(), words, pairs, 500_000)
-        total = sum(words.values())
-        kept = [(a, b"", n) for a, n in words.items() if n >= max(2, MIN_SHARE * total)]
-        kept += [(a, b, n) for (a, b), n in pairs.items() if n >= max(2, MIN_SHARE * total)]
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], pa.binary()), pa.array([k[1] for k in kept], pa.binary()),
-                                          pa.array([k[2] for k in kept], pa.int64())], names=["first", "second", "n"])
+                terms.add(batch.column(0).slice(at, 512).to_pylist())
+                if len(terms.numbers) + len(terms.pairs) > MAX_WORDS:
+                    yield pack(terms)
+                    terms = FrequentTerms()
+        yield pack(terms)
 
     counted = materialize(texts.select("text").mapInArrow(count, "first binary, second binary, n long")
                           .groupBy("first", "second").agg(F.sum("n").alias("n")))
