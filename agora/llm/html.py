@@ -34,10 +34,21 @@ ARTICLE_NAMES = ("article", "main", "content", "post", "entry", "story", "text",
 OTHER_NAMES = ("nav", "menu", "header", "footer", "aside", "sidebar", "ad", "ads", "advert", "advertisement", "banner",
                "promo", "sponsored", "cookie", "consent", "notice", "alert", "popup", "modal", "dialog", "form", "search",
                "login", "newsletter", "subscribe", "share", "social", "related", "recommended", "breadcrumb", "pagination",
-               "comments", "comment", "replies", "disqus", "widget", "toolbar", "copyright", "navigation", "contentinfo",
+               "widget", "toolbar", "copyright", "navigation", "contentinfo",
                "complementary", "tags", "meta", "trending")
-OTHER_WORDS = ("cookies", "subscribe", "login", "copyright", "share", "advertisement", "comments", "reply", "menu", "search",
-               "newsletter", "privacy", "terms", "sponsored", "rights", "reserved", "accept", "register", "follow", "home")
+COMMENT_NAMES = ("comments", "comment", "replies", "disqus")
+# Texts that stand around articles.
+OTHER_TEXTS = (
+    "Copyright 2020 All rights reserved", "Privacy policy", "Terms of use", "We use cookies to improve your experience",
+    "Accept all cookies", "Subscribe to our newsletter", "Enter your email address", "Sign up for free", "Log in to your account",
+    "Register now", "Share on Facebook", "Share on Twitter", "Follow us on Instagram", "Related articles", "You may also like",
+    "Recommended for you", "Most popular stories", "Read more", "Leave a reply", "Show all comments", "Skip to content",
+    "Home", "About us", "Contact us", "Search", "Menu", "Advertisement", "Sponsored content", "Back to top", "Powered by WordPress",
+    "Previous post", "Next post", "Download our app", "Login", "Imprint", "Sitemap")
+# Words of these that say something; shorter ones are everywhere.
+OTHER_WORDS = sorted({word for text in OTHER_TEXTS for word in text.lower().split() if len(word) > 3})
+# Share of generated layouts whose names say nothing, so that only texts and places tell.
+UNFAMILIAR = 0.3
 TAGS = ("article", "main", "nav", "header", "footer", "aside", "form")
 
 
@@ -59,18 +70,25 @@ def made_page(seed: int) -> tuple[list[Block], list[int]]:
     word = lambda: "".join(draw.choice("aeinorstlhd") for _ in range(draw.randint(1, 9)))
     text = lambda most: " ".join(word() for _ in range(draw.randint(1, most)))
 
+    unfamiliar = draw.random() < UNFAMILIAR
+
     def element(name: str) -> tuple[str, ...]:
-        own = (name,) if name in TAGS and draw.random() < 0.6 else (draw.choice(("div", "div", "section", "ul")), name)
+        if unfamiliar:
+            return "div", word()
+        own = (name,) if name in TAGS and draw.random() < 0.7 else (draw.choice(("div", "div", "section", "ul")), name)
         return own + ((word(),) if draw.random() < 0.2 else ())
 
     def others(around: tuple[str, ...]) -> list[tuple[Block, int]]:
-        path = around + element(draw.choice(OTHER_NAMES))
-        path += draw.choice(((), ("ul", "li"), ("p",), ("div",), ("h", "p"), ("article",) if "comments" in path else ()))
+        comments = draw.random() < 0.2  # these often stand in article elements of their own
+        usual = TAGS[2:6] if draw.random() < 0.4 else OTHER_NAMES
+        path = around + element(draw.choice(COMMENT_NAMES if comments else usual))
+        path += draw.choice((("article",), ("article", "p"), ("article", "content", "p")) if comments and not unfamiliar else
+                            ((), ("ul", "li"), ("p",), ("div",), ("h", "p")))
         made = []
         for _ in range(draw.choice((1, 1, 2, 5, 9))):
             words = text(draw.choice((2, 8, 40)))
-            if draw.random() < 0.3:
-                words += " " + draw.choice(OTHER_WORDS)
+            if unfamiliar or draw.random() < 0.3:
+                words = " ".join(draw.sample(OTHER_TEXTS, draw.choice((1, 1, 1, 3))))
             made.append((Block(path, words, draw.choice((0, len(words)))), 0))
         return made
 
@@ -81,8 +99,10 @@ def made_page(seed: int) -> tuple[list[Block], list[int]]:
     for k in range(draw.choice((1, 3, 8, 20))):
         tag = ("h",) if k == 0 else draw.choice((("p",), ("p",), ("p",), (), ("ul", "li"), ("blockquote", "p"), ("table", "tr", "td")))
         words = text(draw.choice((2, 10, 60, 120)))
-        if draw.random() < 0.2:
-            words = " ".join([*draw.sample(OTHER_WORDS, draw.randint(1, 3)), *words.split()][:draw.randint(3, 130)])
+        if draw.random() < 0.2 and (not unfamiliar or len(words) > 80):
+            words = " ".join([*draw.sample(OTHER_WORDS, draw.randint(1, 3)), *words.split()][:draw.randint(3 if not unfamiliar else 20, 130)])
+        if not unfamiliar and draw.random() < 0.15:
+            words = draw.choice(OTHER_TEXTS)  # under a known name the article may say the same
         page.append((Block(inside + tag, words, len(words) if draw.random() < 0.05 else 0), 1))
         if draw.random() < 0.06:
             page += others(inside)
@@ -189,7 +209,7 @@ class BlockLabeller:
                 out[k] = found
         return out
 
-    def fit(self, pages: list[list[Block]], labels: np.ndarray, steps: int = 110, rate: float = 0.03) -> BlockLabeller:
+    def fit(self, pages: list[list[Block]], labels: np.ndarray, steps: int = 160, rate: float = 0.03) -> BlockLabeller:
         """Back-propagation through both directions, with Adam."""
         paths, at, words, form = self.inputs(pages)
         step, page, there = self.layout(pages)
@@ -233,10 +253,10 @@ class BlockLabeller:
         return self
 
 
-def trained_labeller(n_pages: int = 400) -> BlockLabeller:
+def trained_labeller(n_pages: int = 700) -> BlockLabeller:
     """A labeller fitted on so many generated layouts; the same every time."""
     made = [made_page(seed) for seed in range(n_pages)]
-    names = {*ARTICLE_NAMES, *OTHER_NAMES, *TAGS, "html", "div", "section", "p", "h", "ul", "li", "blockquote", "table", "tr", "td"}
+    names = {*ARTICLE_NAMES, *OTHER_NAMES, *COMMENT_NAMES, *TAGS, "html", "div", "section", "p", "h", "ul", "li", "blockquote", "table", "tr", "td"}
     labels = np.array([x for _, own in made for x in own], np.float32)
     return BlockLabeller(names, set(OTHER_WORDS)).fit([blocks for blocks, _ in made], labels)
 

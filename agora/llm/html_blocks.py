@@ -6,13 +6,14 @@ import re
 from html import unescape
 from typing import NamedTuple
 
+# A quote opens a value only right after an equals sign.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<skip>script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</(?P=skip)\s*>|\Z)
-    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)
+    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark picture q s samp small source span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that end an open one of the same kind, as their end tags may be left out.
 SELF_ENDING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
