@@ -5,13 +5,13 @@ model as such.  A linear classifier minimises the non-negative unbiased risk
 of Kiryo and others (2017): with class prior ``p``, positives ``P`` and
 unlabelled texts ``U``, the risk on negatives is estimated as
 ``risk(U as negative) - p * risk(P as negative)`` and kept from going below
-zero.  The prior is the share of good documents among the labelled ones.
+zero.  The prior is estimated from the unlabelled texts and the positives.
 
 The features describe form, not vocabulary: how often each pair of adjacent
 character classes occurs, and how much of the text repeats itself.
 
 A null text counts as empty; empty texts have all features zero.  Texts are
-read whole.  Without trusted positives every score is the prior.
+read whole.  Without trusted positives every score is 0.5.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from agora.llm.arrow import map_columns
 from agora.llm.samples import first_by_hash, held_out, labelled_texts
-from agora.operators.materialize import materialize
 
 # Bounds of the fit.
 MAX_LABELLED = 6_000
@@ -32,7 +31,7 @@ MAX_UNLABELLED = 6_000
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 N_CLASSES = 6 + len(PUNCTUATION)
-N_FEATURES = N_CLASSES ** 2 + 4
+N_FEATURES = N_CLASSES ** 2 + 2
 
 
 def _character_classes() -> np.ndarray:
@@ -56,17 +55,15 @@ def form_features(text: str | None) -> np.ndarray:
     classes = CLASSES[np.frombuffer(data, np.uint8)]
     if len(classes) > 1:
         pairs = np.bincount(classes[:-1] * N_CLASSES + classes[1:], minlength=N_CLASSES ** 2)
-        out[:-4] = pairs / (len(classes) - 1)
+        out[:-2] = pairs / (len(classes) - 1)
     words = data.split()
     if len(words) > 1:
         seen: dict[bytes, int] = {}
         ids = np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words))
-        out[-4] = np.mean(ids[1:] == ids[:-1])
+        out[-2] = np.mean(ids[1:] == ids[:-1])
         if len(ids) > 3:
             triples = np.sort((ids[:-2] * 1_000_003 + ids[1:-1]) * 1_000_003 + ids[2:])
-            out[-3] = np.mean(triples[1:] == triples[:-1])
-            out[-2] = out[-3] > 0.2
-        out[-1] = len(data) / len(words) > 25
+            out[-1] = np.mean(triples[1:] == triples[:-1])
     return np.sqrt(out)
 
 
@@ -112,6 +109,23 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return LinearModel(weights, float(theta[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.3) -> float:
+    """Share of good texts among unlabelled ones, from the features of both.
+
+    Where a ranking has set the bad texts apart, the unlabelled texts above a score are all good,
+    so their share is the prior times that of the positives above it.  The smallest such ratio over
+    all scores with at least ``least`` of the positives above them is taken, with a margin for chance.
+    """
+    if not len(unlabelled):
+        return 0.5
+    ranking = fit_positive_unlabelled(positive, unlabelled, 0.5)
+    p, u = (np.sort(x @ ranking.weights) for x in (positive, unlabelled))
+    cuts = p[:int(len(p) * (1 - least)) + 1]
+    above_p, above_u = (1 - np.searchsorted(x, cuts) / len(x) for x in (p, u))
+    margin = np.sqrt(above_u * (1 - above_u) / len(u) + above_p * (1 - above_p) / len(p))
+    return float(np.clip(((above_u + margin) / above_p).min(), 0.01, 0.99))
+
+
 def _features(texts: DataFrame) -> np.ndarray:
     rows = map_columns(texts.select("text"), lambda t: {"x": [form_features(s).astype(np.float16).tobytes() for s in t]},
                        "x binary").toPandas()["x"]
@@ -121,15 +135,12 @@ def _features(texts: DataFrame) -> np.ndarray:
 def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                 max_unlabelled: int = MAX_UNLABELLED) -> LinearModel:
     """Learn from at most so many labelled documents and unlabelled ones."""
-    known = materialize(labelled_texts(documents, labels, "quality", max_labelled).repartition(12))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    good, rest = counts.get(1, 0), counts.get(0, 0)
-    prior = (good + 0.5) / (good + rest + 1)
-    if not good:
-        return LinearModel(np.zeros(N_FEATURES, np.float32), float(np.log(prior / (1 - prior))))
+    positive = _features(labelled_texts(documents, labels, "quality", max_labelled).where("label = 1").repartition(12))
+    if not len(positive):
+        return LinearModel(np.zeros(N_FEATURES, np.float32), 0.0)
     web = first_by_hash(documents.select("doc_id").where(F.col("doc_id").isNotNull()), "doc_id", max_unlabelled)
-    unlabelled = documents.join(F.broadcast(web.distinct()), "doc_id").repartition(12)
-    return fit_positive_unlabelled(_features(known.where("label = 1")), _features(unlabelled), prior)
+    unlabelled = _features(documents.join(F.broadcast(web.distinct()), "doc_id").repartition(12))
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(documents: DataFrame, model: LinearModel) -> DataFrame:
