@@ -125,10 +125,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark window."""
-    found = find_contamination(documents, benchmark).where("n_hit > 0").select(
-        F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_hash"))
-    return documents.join(found, same, "left_anti")
+    found = find_contamination(documents, benchmark).where("n_hit > 0").select("doc_id", "text_hash")
+    same = F.col("own.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.xxhash64("own.text") == F.col("hit.text_hash"))
+    return documents.alias("own").join(found.alias("hit"), same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

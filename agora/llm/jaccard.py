@@ -311,9 +311,8 @@ def one_of_each_group(documents: DataFrame, percent: int = 80, size: int = 5) ->
     row = F.struct("doc_id", "text_hash")
     kept = (grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(row).alias("row")).select("row")
             .union(grouped.where("component IS NULL").select(row)))
-    kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    same = F.col("own.doc_id").eqNullSafe(F.col("kept.row.doc_id")) & (F.xxhash64("own.text") == F.col("kept.row.text_hash"))
+    return documents.alias("own").join(kept.alias("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

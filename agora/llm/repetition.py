@@ -105,4 +105,6 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     base_failed, kept = verdict()
     measured = measure_repetition(spark.read.parquet(f"{folder}/documents.parquet"))
-    return measured.withColumn("base_failed", base_failed).withColumn("kept", kept)
+    shares = [f"phrase_share_{n}" for n in MAX_PHRASE_SHARE]
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           base_failed.alias("base_failed"), kept.alias("kept"), *shares, "line_share")

@@ -152,19 +152,57 @@ def test_classifiers_learn_from_labels(spark):
     assert all(0 <= s <= 1 for s in (*toxic.values(), *good.values())) and len(toxic) == len(good) == 602
 
 
+def test_share_of_good_texts_is_estimated_without_bad_labels():
+    texts = [prose(k, 60) if k % 10 < 7 else f"#$% {prose(k, 20)} #$% ### " * 3 for k in range(1500)]
+    found = np.stack([quality.form_features(t) for t in texts])
+    good = np.stack([quality.form_features(prose(k, 60)) for k in range(2000, 2800)])
+    assert quality.estimate_prior(good, found) == pytest.approx(0.7, abs=0.06)
+
+
 def test_blocks_of_awkward_pages():
     assert html_blocks.page_blocks(None) == html_blocks.page_blocks("") == []
-    blocks = html_blocks.page_blocks('<div class="a">x &amp; <b>y</b>z<br>two<script>var a="</p>"</script></div><p>open')
-    assert [b.text for b in blocks] == ["x & yz", "two", "open"]
+    for page, texts in (
+            ('<div class="a">x &amp; <b>y</b>z<br>two<script>var a="</p>"</script></div><p>open', ["x & yz", "two", "open"]),
+            ("<p title=it's>Hello, I don't know</p>", ["Hello, I don't know"]),
+            ("<p>A<img src='a>b'>B <picture><source><img></picture>C</p>", ["AB C"]),
+            ('<p class = "a>b" data-x=">">one</p><p class="never closed>two', ["one", "two"])):
+        assert [b.text for b in html_blocks.page_blocks(page)] == texts
+
 
+@pytest.fixture(scope="module")
+def labeller():
+    return html.trained_labeller()
 
-def test_main_text_of_unseen_layouts():
-    labeller = html.trained_labeller(150)
+
+def test_main_text_of_unseen_layouts(labeller):
     made = [html.made_page(seed) for seed in range(5000, 5100)]
     right = np.concatenate(labeller.label([blocks for blocks, _ in made])) == np.concatenate([own for _, own in made])
     assert right.mean() > 0.97
 
 
+def test_whole_pages_give_their_articles(spark, labeller):
+    story = "The river rose during the night and the old bridge was closed to all traffic until the morning. "
+    article = f"<h1>Flood closes bridge</h1><p>{story * 4}</p><ul><li>Two roads</li></ul><p>{story * 2} &copy; me</p>"
+    want = " ".join(["Flood closes bridge", *(story * 4).split(), "Two roads", *(story * 2).split(), "\u00a9 me"])
+    pages = [
+        f"<nav><a href=/>Home</a></nav><article>{article}</article><footer>Copyright 2020 All rights reserved</footer>",
+        f'<div class="zorp"><div class="quux">{article}</div><div class="blarg">Copyright 2020 All rights reserved</div></div>',
+        f'<div class="post-content">{article}</div><div id="comments"><article><p>{story}</p></article></div>', None, ""]
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("url", F.lit(None).cast("string"))
+    got = {r["page_id"]: r["text"] for r in html.extract_text(frame, labeller).collect()}
+    assert got == {0: want, 1: want, 2: want, 3: "", 4: ""}
+    assert html.extract_text(frame.limit(0), labeller).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark):
+    names = ["hit_id", "hit_hash", "kept_id", "kept_hash", "row", "own", "text_hash", "component"]
+    frame = spark.createDataFrame([(1, prose(1), *names), (2, prose(1), *names), (3, prose(2), *names), (None, None, *names)],
+                                  "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([(1, prose(2))], "item_id long, text string")
+    for kept, ids in ((jaccard.one_of_each_group(frame), {1, 3, None}), (contamination.clean_documents(frame, benchmark), {1, 2, None})):
+        assert kept.columns == frame.columns and {r["doc_id"] for r in kept.collect()} == ids
+
+
 def test_empty_tables(spark, tokenizer_path, tmp_path):
     none = spark.createDataFrame([], DOCUMENTS)
     assert jaccard.group_similar(none, 90, 3).count() == 0
