@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm.sizes import broadcast_if_small
-from agora.operators.materialize import materialize
+from agora.operators.materialize import free_shuffles, materialize
 from agora.session import scratch_path
 
 WINDOW = 10
@@ -84,17 +84,19 @@ def find_phrases(words: DataFrame, phrases: DataFrame, slack: int = SLACK) -> Da
     """``(row, start, phrase, exact)``: where a phrase stands word for word,
     and where its two rarest terms stand within ``slack`` words of their
     places (``exact`` false)."""
-    search = materialize(plan_search(words, phrases))
+    search = materialize(plan_search(words, phrases).withColumn("number", F.monotonically_increasing_id()))
     wanted = materialize(search.select(F.explode(F.array("term", "next_term")).alias("term")).distinct())
     index = build_index(words, wanted)
-    shifted = index.join(search, "term").select(
-        "row", "phrase", (F.col("position") - F.col("place")).alias("start"), "next_term", "next_place")
+    # A phrase has many candidate places, so its number travels instead of its words.
+    shifted = index.join(broadcast_if_small(search.drop("phrase")), "term").select(
+        "row", "number", (F.col("position") - F.col("place")).alias("start"), "next_term", "next_place")
     shifts = F.explode(F.array(*[F.lit(d) for d in range(-slack, slack + 1)]))
     beside = shifted.withColumn("shift", shifts).withColumn(
         "position", F.col("start") + F.col("next_place") + F.col("shift"))
     near = (beside.join(index.withColumnRenamed("term", "next_term"), ["row", "next_term", "position"])
-            .groupBy("row", "start", "phrase").agg(F.min(F.abs("shift")).alias("shift")))
-    near = materialize(near)
+            .groupBy("row", "start", "number").agg(F.min(F.abs("shift")).alias("shift")))
+    near = materialize(near.join(broadcast_if_small(search.select("number", "phrase")), "number").drop("number"))
+    free_shuffles(words.sparkSession)
     rows = broadcast_if_small(materialize(near.where("shift = 0 AND start >= 0").select("row").distinct()))
     texts = words.select("row", "words").join(rows, "row", "left_semi")
     same = F.slice("words", F.col("start") + 1, F.size("phrase")) == F.col("phrase")

@@ -33,14 +33,14 @@ from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from agora.llm.arrow import map_columns
 from agora.llm.components import connected_components
 from agora.llm.sizes import broadcast_if_small
-from agora.operators.materialize import materialize
+from agora.operators.materialize import free_shuffles, materialize
 from agora.session import scratch_path
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -50,8 +50,6 @@ SUBSETS_PER_LIST = 4
 LEVEL_RATIO = 1.5
 # Shingles compared at once, on either side.
 BLOCK_SHINGLES = 400_000
-# Keys of lists with several sets that are broadcast, at 16 bytes each.
-MAX_SHARED_KEYS = 2_000_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -168,6 +166,7 @@ def links_within(percent: int, size: int) -> Callable[[pd.DataFrame], pd.DataFra
     """
 
     def run(sets: pd.DataFrame) -> pd.DataFrame:
+        sets = sets.drop_duplicates("id")
         ids = sets["id"].to_numpy()
         own = [shingles(text, size) for text in sets["text"]]
         sizes = np.array([len(s) for s in own])
@@ -213,11 +212,18 @@ def blocks_of(size: Column) -> Column:
     return F.ceil(size / BLOCK_SHINGLES).cast("int")
 
 
-def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+def same_row(own: str, other: str) -> Column:
+    """Whether a row of documents is the one with the other side's ``doc_id`` and ``text_hash``."""
+    return (F.col(f"{own}.doc_id").cast("long").eqNullSafe(F.col(f"{other}.doc_id"))
+            & (F.xxhash64(f"{own}.text") == F.col(f"{other}.text_hash")))
+
+
+def find_links(candidates: DataFrame, sets: DataFrame, documents: DataFrame, percent: int, size: int) -> DataFrame:
     """Links ``(a, b)`` that connect all sets that any chain of links connects.
 
-    ``sets`` has ``id``, ``size`` and the ``text_hash`` of one text in ``texts``.
-    Texts travel, as they compress and shingles do not.
+    ``sets`` has ``id``, ``size`` and the ``doc_id`` and ``text_hash`` of one row of
+    ``documents``.  Only those rows travel, so that copies stay where they are, and
+    as texts, which compress, while shingles do not.
 
     Sets whose lists have one lead form a star, and comparing each star whole misses
     no pair.  A set is in many stars, though, mostly with the same others; so the stars
@@ -229,7 +235,7 @@ def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent
     leads = candidates.select(F.col("a").alias("id"), F.col("b").alias("star")).union(candidates.select("b", "b"))
     clusters = broadcast_if_small(materialize(leads.groupBy(F.col("id").alias("star")).agg(F.min("star").alias("cluster"))))
     members = materialize(leads.distinct().join(clusters, "star").join(broadcast_if_small(sets), "id")
-                          .select("id", "text_hash", "size", "star", "cluster"))
+                          .select("id", "doc_id", "text_hash", "size", "star", "cluster"))
     copied = F.sum(F.col("size") * blocks_of(F.col("size")))
     stars = members.groupBy("cluster", "star").agg(F.sum("size").alias("size")).groupBy("cluster").agg(copied.alias("copied"))
     whole = members.select("cluster", "id", "size").distinct().groupBy("cluster").agg(F.sum("size").alias("size"))
@@ -237,7 +243,7 @@ def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent
                         .where(F.col("copied") < F.col("size") * blocks_of(F.col("size"))).select("cluster", F.lit(True).alias("apart")))
     group = F.xxhash64("cluster", F.when(F.col("apart"), F.col("star")))
     grouped = materialize(members.join(broadcast_if_small(apart), "cluster", "left")
-                          .select("id", "text_hash", "size", group.alias("group")).distinct())
+                          .select("id", "doc_id", "text_hash", "size", group.alias("group")).distinct())
     sizes = materialize(grouped.groupBy("group").agg(F.sum("size").alias("size")).withColumn("blocks", blocks_of(F.col("size"))))
     small = sizes.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
     large = broadcast_if_small(sizes.where("blocks > 1").select("group", "blocks"))
@@ -245,12 +251,13 @@ def find_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (grouped.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .select("id", "text_hash", F.coalesce(pile, "group").alias("pile"), block.alias("block"), each.alias("with"))
-              .select("id", "text_hash", "pile", "block", F.least("block", "with").alias("this"),
+              .select("id", "doc_id", "text_hash", F.coalesce(pile, "group").alias("pile"), block.alias("block"), each.alias("with"))
+              .select("id", "doc_id", "text_hash", "pile", "block", F.least("block", "with").alias("this"),
                       F.greatest("block", "with").alias("other"))
               .distinct())
     placed = broadcast_if_small(materialize(placed))
-    return (texts.join(placed, "text_hash").select("id", "text", "pile", "block", "this", "other")
+    return (documents.select("doc_id", "text").alias("own").join(placed.alias("found"), same_row("own", "found"))
+            .select("id", "text", "pile", "block", "this", "other")
             .groupBy("pile", "this", "other").applyInPandas(links_within(percent, size), "a long, b long"))
 
 
@@ -263,37 +270,32 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
         own = [shingles(t, size) for t in texts]
         return {"doc_id": ids, "text_hash": hashes, "n_shingles": [len(s) for s in own], "id": [set_id(s) for s in own]}
 
+    filed: set[int] = set()  # each task has its own
+
     def file(texts: list) -> dict:
-        own = [shingles(t, size) for t in texts]
-        keys = [signature_keys(s, percent) for s in own]
-        ids = np.repeat(np.array([set_id(s) for s in own], np.int64), [len(k) for k in keys])
-        return {"id": ids, "key": np.concatenate(keys)}
+        own = {set_id(found): found for found in (shingles(t, size) for t in texts)}
+        new = [key for key in own if key not in filed]
+        filed.update(new)
+        keys = [signature_keys(own[key], percent) for key in new]
+        ids = np.repeat(np.array(new, np.int64), np.array([len(k) for k in keys], np.int64))
+        return {"id": ids, "key": np.concatenate([np.zeros(0, np.int64), *keys])}
 
     path = scratch_path(spark, "signatures")
     schema = "doc_id long, text_hash long, n_shingles long, id long"
     (map_columns(documents.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text"), sign, schema)
      .write.parquet(path))
     signed = spark.read.schema(schema).parquet(path)
-    # Computed again where it is read twice: the keys are many and the texts at hand.
+    # The keys take more room than the texts, so they are shuffled once and their files freed.
     listed = map_columns(documents.select("text"), file, "id long, key long")
-    shared = (listed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-              .where("lead < last").select("key", "lead"))
-    path = scratch_path(spark, "shared-keys")
-    shared.write.parquet(path)
-    shared = broadcast_if_small(spark.read.schema("key long, lead long").parquet(path), MAX_SHARED_KEYS)
-    candidates = materialize(listed.join(shared, "key").where("id != lead")
-                             .select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
+    led = listed.select("id", F.min("id").over(Window.partitionBy("key")).alias("lead"))
+    candidates = materialize(led.where("id != lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
+    free_shuffles(spark)
     nodes = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
     row = F.min(F.struct("doc_id", "text_hash", F.col("n_shingles").alias("size"))).alias("row")
     chosen = materialize(signed.join(broadcast_if_small(materialize(nodes)), "id", "left_semi")
                          .groupBy("id").agg(row).select("id", "row.*"))
-    # One row for each set, so that copies stay where they are; rows repeated whole are merged.
-    wanted = broadcast_if_small(chosen.select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")))
-    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_hash") == F.col("wanted_hash"))
-    texts = (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-             .join(wanted, same, "left_semi").groupBy("text_hash").agg(F.any_value("text").alias("text")))
-
-    links = find_links(candidates, chosen.select("id", "size", "text_hash"), texts, percent, size)
+    links = materialize(find_links(candidates, chosen, documents, percent, size))
+    free_shuffles(spark)
     groups = connected_components(links).select(F.col("node").alias("id"), "component")
     first = signed.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("first"))
     first = materialize(first.join(groups, "id", "left").select("id", "first", F.coalesce("component", "id").alias("component")))
@@ -307,12 +309,13 @@ def group_similar(documents: DataFrame, percent: int, size: int) -> DataFrame:
 def one_of_each_group(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """``documents`` with the row of the smallest id for each component; texts
     without words all stay, each id once."""
-    grouped = group_similar(documents, percent, size)
-    row = F.struct("doc_id", "text_hash")
-    kept = (grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(row).alias("row")).select("row")
-            .union(grouped.where("component IS NULL").select(row)))
-    same = F.col("own.doc_id").eqNullSafe(F.col("kept.row.doc_id")) & (F.xxhash64("own.text") == F.col("kept.row.text_hash"))
-    return documents.alias("own").join(kept.alias("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = group_similar(documents, percent, size).groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    row = F.struct("doc_id", "text_hash", "copies")
+    kept = materialize(rows.where("component IS NOT NULL").groupBy("component").agg(F.min(row).alias("row")).select("row.*")
+                       .union(rows.where("component IS NULL").select("doc_id", "text_hash", "copies")))
+    found = documents.alias("own").join(broadcast_if_small(kept).alias("kept"), same_row("own", "kept"), "left_semi")
+    # Rows that come once, as they should, need no shuffle of their texts.
+    return found if kept.where("copies > 1").isEmpty() else found.dropDuplicates(["doc_id", "text"])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

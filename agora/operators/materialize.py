@@ -11,8 +11,10 @@ the written data is kept for later aggregations.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from agora.session import checkpoint_root
 
@@ -23,6 +25,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that have been materialised.
+
+    It deletes them once the driver's JVM has collected the plans that read them, which
+    may be long after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 # Rows per partition for the input of an iterative MLlib fit.  Each
 # iteration is one Spark job over every partition, so tiny inputs run as one
 # task per iteration and large ones as one task per this many rows.

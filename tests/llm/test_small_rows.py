@@ -203,6 +203,15 @@ def test_extra_columns_may_have_any_name(spark):
         assert kept.columns == frame.columns and {r["doc_id"] for r in kept.collect()} == ids
 
 
+def test_texts_are_shuffled_again_only_for_repeated_rows(spark, capsys):
+    frame = documents(spark, [prose(1), prose(1), prose(2)])
+    for rows, shuffled in ((frame, False), (frame.union(frame), True)):
+        kept = jaccard.one_of_each_group(rows)
+        kept.explain()
+        assert ("Aggregate" in capsys.readouterr().out) == shuffled
+        assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_empty_tables(spark, tokenizer_path, tmp_path):
     none = spark.createDataFrame([], DOCUMENTS)
     assert jaccard.group_similar(none, 90, 3).count() == 0
