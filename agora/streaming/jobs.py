@@ -1,6 +1,6 @@
 """The streaming jobs.  Each takes the folder that delivered files arrive
-in, an output folder and a checkpoint folder, processes what is available
-and returns the final table."""
+in, an output folder and a checkpoint folder, processes what is available,
+``files_per_trigger`` files at a time, and returns the final table."""
 
 from __future__ import annotations
 
@@ -36,10 +36,11 @@ def _cleaned_stream(stream: DataFrame, stop_words: DataFrame, columns=()) -> Dat
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                  files_per_trigger: int = 1) -> DataFrame:
     """Validate, de-duplicate, quarantine and merge arriving records into
     ``out/clean`` (partitioned by shard) and ``out/quarantine``."""
-    stream = without_redeliveries(speech_stream(spark, source))
+    stream = without_redeliveries(speech_stream(spark, source, files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch.sparkSession, batch, out)
@@ -51,13 +52,14 @@ def ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -
 # ---------------------------------------------------------------- term totals
 
 def term_totals_stream(spark: SparkSession, source: str, stop_words: DataFrame,
-                       out: str, checkpoint: str) -> DataFrame:
+                       out: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     """Running ``(term, total_tf, df)`` over kept tokens of documents.
 
     Each document contributes one occurrence row per kept token and one
     document row per distinct kept token; a single streaming aggregation
     keyed by term sums both.  The table is replaced after every batch."""
-    docs = _cleaned_stream(without_redeliveries(speech_stream(spark, source)), stop_words)
+    docs = _cleaned_stream(without_redeliveries(speech_stream(spark, source, files_per_trigger)),
+                           stop_words)
     occurrences = docs.select(F.explode("kept").alias("term"),
                               F.lit(1).alias("occ"), F.lit(0).alias("doc"))
     presence = docs.select(F.explode(F.array_distinct("kept")).alias("term"),
@@ -99,12 +101,13 @@ def late_condition(late_after_days: int = LATE_AFTER_DAYS):
 
 
 def sitting_activity_stream(spark: SparkSession, source: str, out: str,
-                            checkpoint: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+                            checkpoint: str, late_after_days: int = LATE_AFTER_DAYS,
+                            files_per_trigger: int = 1) -> DataFrame:
     """Speeches and distinct speakers per (sitting day, party) from on-time
     records; late records go to ``out/late``.  The counts per key live in
     streaming state (the set of speakers of one day and party), and the
     table ``out/counts`` is merged with the changed keys after each batch."""
-    stream = without_redeliveries(speech_stream(spark, source))
+    stream = without_redeliveries(speech_stream(spark, source, files_per_trigger))
     tagged = stream.withColumn("is_late", late_condition(late_after_days))
     counts = (tagged.where(~F.col("is_late"))
               .select("sitting_date", "political_party", "member_name")
@@ -139,7 +142,8 @@ def sitting_activity_stream(spark: SparkSession, source: str, out: str,
 
 def keyword_refresh_stream(spark: SparkSession, source: str, stop_words: DataFrame,
                            out: str, checkpoint: str, max_df: float = 0.3,
-                           size: int = 100, threshold: float = 4.0) -> DataFrame:
+                           size: int = 100, threshold: float = 4.0,
+                           files_per_trigger: int = 1) -> DataFrame:
     """Keep per (speaker, party) keywords current as speeches arrive.
 
     Streaming state holds the term counts of every group document; after
@@ -147,8 +151,8 @@ def keyword_refresh_stream(spark: SparkSession, source: str, stop_words: DataFra
     the vocabulary, weights and keywords are recomputed from that table
     (groups times terms, far smaller than the corpus) into ``out/keywords``.
     """
-    docs = _cleaned_stream(without_redeliveries(speech_stream(spark, source)), stop_words,
-                           GROUP_KEYS)
+    docs = _cleaned_stream(without_redeliveries(speech_stream(spark, source, files_per_trigger)),
+                           stop_words, GROUP_KEYS)
     counts = (docs.select(*GROUP_KEYS, F.explode("tokens").alias("term"))
               .groupBy(*GROUP_KEYS, "term").agg(F.count(F.lit(1)).alias("tf")))
     terms_table = VersionedTable(f"{out}/group_terms")

@@ -3,6 +3,8 @@ restarts and late records."""
 
 import datetime as dt
 
+import pytest
+
 from agora.sources.tables import SPEECHES_SCHEMA
 from agora.streaming import jobs as streams
 
@@ -56,3 +58,14 @@ def test_sitting_activity_diverts_late_rows(spark, tmp_path):
     assert [(r.speeches, r.speakers) for r in got] == [(3, 2)]
     late = spark.read.parquet(f"{out}/late")
     assert [r.speech_id for r in late.collect()] == [3]
+
+
+@pytest.mark.parametrize("job", ["term_totals"])
+def test_delivery_of_several_files_is_one_batch(spark, tmp_path, job):
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ckpt"
+    for i in range(4):
+        _deliver(spark, src, [_row(i, ["a", "b"])])
+    stops = [spark.createDataFrame([(1, "x")], "line_no int, line string")] if job in ("term_totals", "keyword_refresh") else []
+    getattr(streams, f"{job}_stream")(spark, src, *stops, out, str(ckpt), files_per_trigger=2)
+    progress = ckpt / "counts" if job == "sitting_activity" else ckpt
+    assert sorted(f.name for f in (progress / "commits").glob("[0-9]*")) == ["0", "1"]
