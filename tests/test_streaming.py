@@ -60,7 +60,7 @@ def test_sitting_activity_diverts_late_rows(spark, tmp_path):
     assert [r.speech_id for r in late.collect()] == [3]
 
 
-@pytest.mark.parametrize("job", ["ingest", "term_totals", "keyword_refresh"])
+@pytest.mark.parametrize("job", ["ingest", "term_totals", "sitting_activity", "keyword_refresh"])
 def test_delivery_of_several_files_is_one_batch(spark, tmp_path, job):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ckpt"
     for i in range(4):
