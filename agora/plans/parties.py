@@ -81,7 +81,7 @@ def similar_speakers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     docs = jobs._cleaned(spark, folder, columns=("member_name",))
     vocab, weights = fit_tfidf(docs, "kept", ["speech_id", "member_name"], (), *jobs.TOPIC_VOCAB, unique_docs=True)
     summed = (weights.withColumn("item", fold_name("member_name")).where("item is not null")
-              .groupBy("item", "term").agg(F.sum("weight").alias("weight")))
+              .groupBy("item", F.col("term_id").alias("term")).agg(F.sum("weight").alias("weight")))
     return most_similar(summed, k).select(F.col("item").alias("speaker"), "rank", F.col("other").alias("other_speaker"), "similarity")
 
 

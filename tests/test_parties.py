@@ -6,10 +6,12 @@ All rows built here are made up for the tests.
 import datetime
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from agora.functions.text import words_in
+from agora.operators import neighbours
 from agora.operators.drift import term_drift
 from agora.operators.neighbours import most_similar
 from agora.operators.party_model import PartyModel, fit_party_model
@@ -87,6 +89,23 @@ def test_nearest_items_equal_comparing_all_pairs(spark, share):
     assert {tuple(r) for r in most_similar(weights, 4, heavy_share=share).collect()} == want
 
 
+def test_items_that_share_every_term_are_not_joined_by_term(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "ITEMS_PER_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "TERMS_PER_STEP", 11)
+    weights = spark.range(50 * 30).select((F.col("id") % 50).alias("item"), F.floor(F.col("id") / 50).alias("term"),
+                                          (1 + F.pmod(F.hash("id"), F.lit(9))).cast("double").alias("weight"))
+    dense = np.zeros((50, 30))
+    for r in weights.collect():
+        dense[r["item"], r["term"]] = r["weight"]
+    unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    cosines = np.round(unit @ unit.T, 9)
+    want = {(a, rank, b) for a in range(50) for rank, b in enumerate(sorted(set(range(50)) - {a}, key=lambda b: (-cosines[a, b], b))[:3], 1)}
+    found = neighbours.most_similar(weights, 3)
+    assert {tuple(r)[:3] for r in found.collect()} == want
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_drift_skips_periods_without_the_party(spark):
     day = datetime.date(2000, 1, 1)
     rows = [("p", "first", 0, ["a", "a", "b", "x"]), ("p", "third", 9, ["a", "c"]), (None, "first", 1, ["b"]), (None, "second", 5, ["b", "c"])]
