@@ -18,21 +18,30 @@ from agora.functions.text import drop_short_tokens, normalize_tokens, remove_sto
 # removal then runs as an anti-join instead.
 MAX_INLINE_STOP_WORDS = 50_000
 
+# A task counts the terms of so many speeches in a few hundred MB of memory.
+SPEECHES_PER_PARTITION = 10_000
 
-def distinct_speeches(speeches: DataFrame, key: str = "speech_id") -> DataFrame:
+
+def speech_partitions(speeches: DataFrame) -> int:
+    """Partitions for work on whole speeches: the session's shuffle partitions,
+    or that many times over when they would hold too many rows."""
+    n = int(speeches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return n * max(1, -(-speeches.count() // (n * SPEECHES_PER_PARTITION)))
+
+
+def distinct_speeches(speeches: DataFrame, key: str = "speech_id", partitions: int | None = None) -> DataFrame:
     """One row per speech: re-deliveries are exact copies, keep any one.
 
     Rows are hash-partitioned on ``key`` first, so the one sort that the
     de-duplication needs runs after the shuffle, spread over all tasks,
     rather than map-side in each scan task (copies are rare, so a map-side
     pass would shrink almost nothing).  The partition count is given
-    explicitly (the session's shuffle partitions), so adaptive execution
+    explicitly (:func:`speech_partitions` unless set), so adaptive execution
     keeps the hash partitioning instead of coalescing it away: it survives
     materialisation, and later per-speech aggregations reuse it without
     another shuffle.
     """
-    n = int(speeches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return speeches.repartition(n, key).dropDuplicates([key])
+    return speeches.repartition(partitions or speech_partitions(speeches), key).dropDuplicates([key])
 
 
 def stop_list(stop_words: DataFrame, line_col: str = "line") -> DataFrame:
@@ -78,7 +87,7 @@ def clean_corpus(speeches: DataFrame, stop_words: DataFrame, min_kept: int = 2,
                  min_token_len: int | None = None,
                  columns: Sequence[str] = ("shard", "member_name", "political_party"),
                  key: str = "speech_id", source_col: str = "cleaned_speech",
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: bool = True, partitions: int | None = None) -> DataFrame:
     """Cleaned corpus: ``key, *columns, tokens, kept``.
 
     * ``tokens``: normalised tokens (:func:`normalize_tokens`); with
@@ -93,7 +102,7 @@ def clean_corpus(speeches: DataFrame, stop_words: DataFrame, min_kept: int = 2,
     """
     df = speeches.select(key, *columns, source_col)
     if dedupe:
-        df = distinct_speeches(df, key)
+        df = distinct_speeches(df, key, partitions)
     df = df.select(key, *columns, normalize_tokens(source_col).alias("tokens"))
     if min_token_len is not None:
         df = (df.withColumn("tokens", drop_short_tokens("tokens", min_token_len))

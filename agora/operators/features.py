@@ -104,14 +104,13 @@ def vocabulary(tf: DataFrame, n_docs: DataFrame, scope_cols: Sequence[str] = (),
 def tfidf(tf: DataFrame, vocab: DataFrame, scope_cols: Sequence[str] = ()) -> DataFrame:
     """``(scope..., doc..., term_id, term, tf, weight)`` for vocabulary terms.
 
-    Without scopes the vocabulary has at most ``size`` rows and is
-    broadcast; with scopes its size is ``size`` times the number of scopes,
-    so the choice is left to adaptive execution, which broadcasts it only
-    when the materialised side is small.
+    The vocabulary has at most ``size`` rows for each of a handful of scopes
+    and is broadcast, so the counts, which grow with the corpus, are neither
+    shuffled nor sorted.
     """
     v = vocab.select(*scope_cols, "term", "term_id", "idf")
     out = join_keys(tf, v, [*scope_cols, "term"], "inner",
-                    broadcast_right=not scope_cols, null_safe=bool(scope_cols))
+                    broadcast_right=True, null_safe=bool(scope_cols))
     return (out.withColumn("weight", F.col("tf") * F.col("idf"))
             .drop("idf"))
 

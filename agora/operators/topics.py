@@ -307,24 +307,24 @@ def singular_values_frame(spark: SparkSession, results: dict,
 
 def right_factor_frame(spark: SparkSession, results: dict,
                        scope_fields: Sequence[T.StructField]) -> DataFrame:
-    """``(scope..., term_id, topic, v, sigma)``: the right factors as a
-    table (vocabulary times topics per scope) for joining to documents,
-    built column-wise and sent to the JVM through Arrow."""
+    """``(scope..., term_id, v0, v1, ...)``: the right factors as a table with
+    one row per vocabulary term and one column ``v / sigma`` per topic (0 for
+    topics that a scope lacks), built column-wise and sent to the JVM through
+    Arrow."""
     import pandas as pd
 
+    k = max((len(sigma) for _, sigma, _ in results.values()), default=0)
     frames = []
     for scope, (terms, sigma, v) in results.items():
         if not len(sigma):
             continue
-        term_id, topic = np.nonzero(v[:, :len(sigma)])
-        part = {f.name: [value] * len(term_id) for f, value in zip(scope_fields, scope)}
-        part.update({"term_id": term_id.astype("int32"), "topic": topic.astype("int32"),
-                     "v": v[term_id, topic], "sigma": np.asarray(sigma)[topic]})
+        part = {f.name: [value] * len(terms) for f, value in zip(scope_fields, scope)}
+        part["term_id"] = np.arange(len(terms), dtype="int32")
+        for j in range(k):
+            part[f"v{j}"] = v[:, j] / sigma[j] if j < len(sigma) else np.zeros(len(terms))
         frames.append(pd.DataFrame(part))
     schema = T.StructType([*scope_fields, T.StructField("term_id", T.IntegerType()),
-                           T.StructField("topic", T.IntegerType()),
-                           T.StructField("v", T.DoubleType()),
-                           T.StructField("sigma", T.DoubleType())])
+                           *[T.StructField(f"v{j}", T.DoubleType()) for j in range(k)]])
     if not frames:
         return spark.createDataFrame([], schema)
     from agora.operators.materialize import materialize
@@ -339,16 +339,19 @@ def document_topics(weights: DataFrame, docs: DataFrame, factors: DataFrame,
                     key: str = "speech_id") -> DataFrame:
     """``(scope..., key, topic, weight)`` with ``weight = x.v / sigma``
     for every document and topic of its scope (0 without vocabulary
-    terms): ``U = A V diag(1/sigma)`` without materialising ``U`` in MLlib."""
-    dots = (weights.select(*scope_cols, key, "term_id", F.col("weight").alias("x"))
-            .join(factors, [*scope_cols, "term_id"])
-            .groupBy(*scope_cols, key, "topic")
-            .agg(F.sum(F.col("x") * F.col("v") / F.col("sigma")).alias("weight")))
-    n_topics = sigmas.groupBy(*scope_cols).agg(F.count(F.lit(1)).alias("_k"))
-    grid = (docs.select(*scope_cols, key).join(n_topics, list(scope_cols))
+    terms): ``U = A V diag(1/sigma)`` without materialising ``U`` in MLlib.
+
+    The factors, bounded by the vocabulary, are broadcast, and a document's
+    coordinates are summed side by side in one row."""
+    scope_cols = list(scope_cols)
+    columns = [c for c in factors.columns if c not in (*scope_cols, "term_id")]
+    n_topics = sigmas.groupBy(*scope_cols).agg(F.count(F.lit(1)).cast("int").alias("_k"))
+    rows = (docs.select(*scope_cols, key).join(F.broadcast(n_topics), scope_cols)
             if scope_cols else docs.select(key).withColumn("_k", n_topics.select("_k").scalar()))
-    topics = F.when(F.col("_k") > 0, F.sequence(F.lit(0), (F.col("_k") - 1).cast("int")))
-    grid = grid.select(*scope_cols, key, F.explode(topics).alias("topic"))
-    return (grid.join(dots, [*scope_cols, key, "topic"], "left")
-            .select(*scope_cols, key, F.col("topic").cast("int").alias("topic"),
-                    F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight")))
+    if columns:
+        sums = (weights.join(F.broadcast(factors), [*scope_cols, "term_id"])
+                .groupBy(*scope_cols, key)
+                .agg(*[F.sum(F.col("weight") * F.col(c)).alias(c) for c in columns]))
+        rows = rows.join(sums, [*scope_cols, key], "left")
+    row = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in columns]).cast("array<double>")
+    return rows.select(*scope_cols, key, F.posexplode(F.slice(row, F.lit(1), F.col("_k"))).alias("topic", "weight"))

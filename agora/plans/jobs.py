@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from agora.functions.text import drop_short_tokens, join_tokens, normalize_tokens
 from agora.operators import classify, cleaning, cluster, profile
-from agora.operators.cleaning import clean_corpus, distinct_speeches
+from agora.operators.cleaning import clean_corpus, distinct_speeches, speech_partitions
 from agora.operators.features import document_counts, fit_tfidf, term_frequencies
 from agora.operators.features import vocabulary as fit_vocabulary
 from agora.operators.keywords import GROUP_KEYS, group_keywords
@@ -48,7 +48,8 @@ def _cleaned(spark: SparkSession, folder: str, min_kept: int = 2, **kw) -> DataF
     size filter runs on the materialised rows so the token expressions are
     evaluated once."""
     speeches, stops = _tables(spark, folder)
-    corpus = materialize_bucketed(clean_corpus(speeches, stops, min_kept=0, **kw), "speech_id")
+    n = speech_partitions(speeches)
+    corpus = materialize_bucketed(clean_corpus(speeches, stops, min_kept=0, partitions=n, **kw), "speech_id", n)
     return corpus.where(F.size("kept") >= min_kept) if min_kept else corpus
 
 
@@ -247,13 +248,14 @@ def _model_docs(spark: SparkSession, folder: str, of_interest: bool) -> DataFram
     """Documents of the classification (``of_interest``) or clustering
     jobs: tokens of 3+ code points, stop words removed, 2+ left."""
     speeches, stops = _tables(spark, folder)
-    docs = clean_corpus(speeches, stops, min_kept=0, min_token_len=3, columns=KEYS)
+    n = speech_partitions(speeches)
+    docs = clean_corpus(speeches, stops, min_kept=0, min_token_len=3, columns=KEYS, partitions=n)
     if of_interest:
         parties = (read_parties(spark, folder).where(F.col("of_interest"))
                    .select(F.col("party_name").alias("political_party")))
         docs = docs.join(parties, "political_party", "left_semi")
         return docs.where(F.size("kept") >= 2)
-    return materialize_bucketed(docs, "speech_id").where(F.size("kept") >= 2)
+    return materialize_bucketed(docs, "speech_id", n).where(F.size("kept") >= 2)
 
 
 def _labelled(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.ml.feature import CountVectorizer, HashingTF, IDF
 from pyspark.sql import functions as F
 
 from agora.functions.hashing import murmur3_32, term_bucket
-from agora.operators.features import fit_tfidf
+from agora.operators import cleaning
+from agora.operators.features import fit_tfidf, term_frequencies, tfidf
 from agora.plans import jobs
 
 FIVE_DOCS = [
@@ -83,3 +84,24 @@ def test_scaled_features_range(spark, sf0001):
     assert len(width) == 1
     for r in rows:
         assert all(-1.0 - 1e-9 <= v <= 1.0 + 1e-9 for v in r.features)
+
+
+def test_larger_tables_are_cleaned_in_more_parts(spark, monkeypatch):
+    speeches = spark.range(2000).withColumnRenamed("id", "speech_id")
+    monkeypatch.setattr(cleaning, "SPEECHES_PER_PARTITION", 50, raising=False)
+    parts = cleaning.distinct_speeches(speeches).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 2000 and max(r["count"] for r in parts) < 100
+
+
+def test_weighing_terms_by_scope_sorts_no_counts(spark, capsys):
+    docs = spark.createDataFrame([(1, 0, ["a", "b", "a"]), (2, None, ["a", "c"])], "speech_id long, shard int, kept array<string>")
+    vocab = spark.createDataFrame([(0, "a", 0, 2.0), (None, "c", 0, 3.0)], "shard int, term string, term_id int, idf double")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weights = tfidf(term_frequencies(docs, "kept", ["speech_id"], ("shard",)), vocab, ("shard",))
+        assert {(r["speech_id"], r["term"], r["weight"]) for r in weights.collect()} == {(1, "a", 4.0), (2, "c", 3.0)}
+        weights.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in capsys.readouterr().out
